@@ -24,3 +24,18 @@ def round_half_up(c: Column, digits: int = 0) -> Column:
 def safe_divide(num: Column, den: Column) -> Column:
     """Double division that yields NULL on a zero or missing divisor instead of raising."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+# Decimal type used to average or subtract measures exactly before rounding:
+# 18 integer digits and 10 decimals cover percentages, rates and years.
+EXACT = "decimal(28,10)"
+
+
+def exact_mean(c: Column, digits: int) -> Column:
+    """Mean rounded half away from zero, computed in decimal so float summation order cannot flip a tie."""
+    return F.round(F.avg(c.cast(EXACT)), digits).cast("double")
+
+
+def exact_difference(a: Column, b: Column, digits: int) -> Column:
+    """``a - b`` rounded half away from zero, computed in decimal."""
+    return F.round(a.cast(EXACT) - b.cast(EXACT), digits).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import cleaning
+from immunolytics.plans import analyses, cleaning
 from immunolytics.plans.star import load_star
 from immunolytics.sources.raw import read_raw
 
@@ -88,3 +88,32 @@ def fact_vaccine_introduction(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_vaccine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccine-schedule fact with dense ids in file order."""
     return load_star(spark, data_dir, with_ids=True).fact_vaccine_schedule
+
+
+def _analysis(fn, with_ids: bool = False):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(load_star(spark, data_dir, with_ids=with_ids))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+coverage_vs_incidence = _analysis(analyses.coverage_vs_incidence)
+dose_dropoff = _analysis(analyses.dose_dropoff)
+booster_trend = _analysis(analyses.booster_trend)
+coverage_by_target_size = _analysis(analyses.coverage_by_target_size)
+incidence_despite_coverage = _analysis(analyses.incidence_despite_coverage)
+cases_around_introduction = _analysis(analyses.cases_around_introduction)
+cases_first_vs_last = _analysis(analyses.cases_first_vs_last)
+pct_target_covered = _analysis(analyses.pct_target_covered)
+introduction_timeline = _analysis(analyses.introduction_timeline)
+low_coverage_despite_availability = _analysis(analyses.low_coverage_despite_availability)
+low_coverage_countries_distinct = _analysis(analyses.low_coverage_countries_distinct, with_ids=True)
+priority_gaps = _analysis(analyses.priority_gaps)
+incidence_by_region = _analysis(analyses.incidence_by_region)
+regional_coverage = _analysis(analyses.regional_coverage)
+campaign_trend = _analysis(analyses.campaign_trend)
+target_progress = _analysis(analyses.target_progress)
+load_sanity = _analysis(analyses.load_sanity)
+first_introductions = _analysis(analyses.first_introductions)

@@ -29,6 +29,15 @@ def rnd(expr: str, digits: int) -> str:
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), {digits}) AS DOUBLE)"
 
 
+def exact_mean(expr: str, digits: int) -> str:
+    """Mean from an exact decimal sum, rounded like Spark's ROUND of a decimal average."""
+    return rnd(f"CAST(SUM(CAST({expr} AS DECIMAL(28, 10))) AS DOUBLE) / COUNT({expr})", digits)
+
+
+def exact_difference(a: str, b: str, digits: int) -> str:
+    return rnd(f"CAST(CAST({a} AS DECIMAL(28, 10)) - CAST({b} AS DECIMAL(28, 10)) AS DOUBLE)", digits)
+
+
 _FOOTER = "NOT coalesce(starts_with({k}, 'Created:'), false)"
 
 
