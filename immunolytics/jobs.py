@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning
+from immunolytics.plans import analyses, cleaning, explore
 from immunolytics.plans.star import load_star
 from immunolytics.sources.raw import read_raw
 
@@ -117,3 +117,25 @@ campaign_trend = _analysis(analyses.campaign_trend)
 target_progress = _analysis(analyses.target_progress)
 load_sanity = _analysis(analyses.load_sanity)
 first_introductions = _analysis(analyses.first_introductions)
+
+coverage_trend = _analysis(explore.coverage_trend)
+global_association_series = _analysis(explore.global_association_series)
+global_association_corr = _analysis(explore.global_association_corr)
+dropoff_latest_by_country = _analysis(explore.dropoff_latest_by_country)
+dropoff_box_by_region = _analysis(explore.dropoff_box_by_region)
+dropoff_global_median = _analysis(explore.dropoff_global_median)
+worst_dropoff_countries = _analysis(explore.worst_dropoff_countries)
+booster_uptake_admin = _analysis(explore.booster_uptake_admin)
+region_ranking = _analysis(explore.region_ranking)
+lowest_countries = _analysis(explore.lowest_countries)
+adoption_curve = _analysis(explore.adoption_curve)
+target_coverage_extremes = _analysis(explore.target_coverage_extremes)
+priority_comparison = _analysis(explore.priority_comparison)
+case_trend = _analysis(explore.case_trend)
+country_year_association_pairs = _analysis(explore.country_year_association_pairs)
+country_year_association_corr = _analysis(explore.country_year_association_corr)
+method_spread = _analysis(explore.method_spread)
+top_burden = _analysis(explore.top_burden)
+indicator_correlations = _analysis(explore.indicator_correlations)
+pair_sample = _analysis(explore.pair_sample)
+pair_density = _analysis(explore.pair_density)
