@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, explore
+from immunolytics.plans import analyses, cleaning, explore, measures
 from immunolytics.plans.star import load_star
 from immunolytics.sources.raw import read_raw
 
@@ -139,3 +139,19 @@ top_burden = _analysis(explore.top_burden)
 indicator_correlations = _analysis(explore.indicator_correlations)
 pair_sample = _analysis(explore.pair_sample)
 pair_density = _analysis(explore.pair_density)
+
+coverage_measures = _analysis(measures.coverage_measures)
+disease_measures = _analysis(measures.disease_measures)
+yoy_coverage_change = _analysis(measures.yoy_coverage_change)
+overview_kpis = _analysis(measures.overview_kpis)
+country_map = _analysis(measures.country_map)
+regions_vs_target = _analysis(measures.regions_vs_target)
+country_dropoff = _analysis(measures.country_dropoff)
+above_median_despite_coverage = _analysis(measures.above_median_despite_coverage)
+coverage_forecast_2030 = _analysis(measures.coverage_forecast)
+
+
+def schedule_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule detail page for the first scheduled country (smallest code), all vaccines."""
+    star = load_star(spark, data_dir, with_ids=True)
+    return measures.schedule_detail(star, measures.first_scheduled_country(star))

@@ -24,6 +24,12 @@ def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     return df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
 
 
+def exact_median(df: DataFrame, by: list[str], value: str, alias: str = "median") -> DataFrame:
+    """Exact median per group (mean of the two middle values when even), from value multiplicities."""
+    counts = value_counts(df, by, value)
+    return counts.groupBy(*by).agg(F.percentile(F.col(value), 0.5, F.col("_w")).alias(alias))
+
+
 def box_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation), whiskers at the furthest values
     within 1.5 IQR of the quartiles, and the outliers beyond them in ascending order, repeats kept.

@@ -54,11 +54,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return float(f"{v:.9g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "is_integer") and not isinstance(v, bool) and not isinstance(v, int):
-        return round(float(v), 6) + 0.0
+        return float(f"{float(v):.9g}") + 0.0
     return v
 
 
