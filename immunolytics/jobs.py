@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, explore, measures
+from immunolytics.plans import analyses, cleaning, explore, measures, profile
 from immunolytics.plans.star import load_star
 from immunolytics.sources.raw import read_raw
 
@@ -155,3 +155,21 @@ def schedule_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule detail page for the first scheduled country (smallest code), all vaccines."""
     star = load_star(spark, data_dir, with_ids=True)
     return measures.schedule_detail(star, measures.first_scheduled_country(star))
+
+
+def _profile(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(read_raw(spark, data_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+raw_preview = _profile(profile.raw_preview)
+table_overview = _profile(profile.table_overview)
+duplicate_count = _profile(profile.duplicate_count)
+null_counts = _profile(profile.null_counts)
+missingness_map = _profile(profile.missingness_map)
+describe_columns = _profile(profile.describe_columns)
+distinct_counts = _profile(profile.distinct_counts)
