@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, explore, measures, profile
-from immunolytics.plans.star import load_star
+from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, profile
+from immunolytics.plans.star import build_star, load_star
+from immunolytics.sources import staging
 from immunolytics.sources.raw import read_raw
 
 
@@ -173,3 +174,60 @@ null_counts = _profile(profile.null_counts)
 missingness_map = _profile(profile.missingness_map)
 describe_columns = _profile(profile.describe_columns)
 distinct_counts = _profile(profile.distinct_counts)
+
+
+def _scratch(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """A per-source folder under the warehouse for a job's written output."""
+    import hashlib
+
+    from immunolytics.session import warehouse_dir
+
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return f"{warehouse_dir(spark)}/immunolytics_{kind}/{key}"
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the star schema's keys, NOT NULL columns, foreign keys and text lengths."""
+    return constraints.check_constraints(load_star(spark, data_dir, with_ids=True))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per cleaning stage, written as a table and read back."""
+    raw = read_raw(spark, data_dir)
+    cleaned = cleaning.clean_all(raw)
+    star = build_star(cleaned, with_ids=False)
+    path = _scratch(spark, "audit", data_dir)
+    load.cleaning_audit(raw, cleaned, star.dim_country).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cleaning and load job; the warehouse is replaced only when the star is valid."""
+    return load.build_star_schema(spark, read_raw(spark, data_dir))
+
+
+def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV round trip of the star and rollup tables."""
+    raw = read_raw(spark, data_dir)
+    star = build_star(cleaning.clean_all(raw), with_ids=True)
+    return load.export_cleaned_csv(spark, star, load.rollup_tables(raw), _scratch(spark, "csv", data_dir))
+
+
+def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the five extracts with declared schemas; summary per table and source file."""
+    locations = staging.stage_batch(spark, data_dir, _scratch(spark, "staging", data_dir))
+    return staging.ingest_summary(staging.read_staged(spark, locations))
+
+
+def ingest_raw_extracts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage extract files incrementally from ``data_dir`` as a landing folder; summary per source file."""
+    from immunolytics.session import checkpoint_dir
+    from immunolytics.streaming.ingest import stream_stage
+
+    import hashlib
+
+    staging_root = _scratch(spark, "stream", data_dir)
+    # The checkpoint belongs to its staging folder: a new staging location starts a new checkpoint.
+    key = hashlib.sha1(staging_root.encode()).hexdigest()[:16]
+    locations = stream_stage(spark, data_dir, staging_root, f"{checkpoint_dir(spark)}/immunolytics_stream/{key}")
+    return staging.ingest_summary(staging.read_staged(spark, locations), with_range=False)
