@@ -2,7 +2,7 @@
 
 from immunolytics.functions.numeric import clip, nan_to_null, round_half_up, safe_divide
 from immunolytics.functions.text import (
-    WHITESPACE_CLASS,
+    WHITESPACE,
     normalize_text,
     parse_year,
     starts_with_footer,
@@ -11,7 +11,7 @@ from immunolytics.functions.text import (
 )
 
 __all__ = [
-    "WHITESPACE_CLASS",
+    "WHITESPACE",
     "clip",
     "nan_to_null",
     "normalize_text",

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.strip() removes (str.isspace): tab, line feed,
-# vertical tab, form feed, carriage return, the four information separators
-# U+001C-U+001F, space, next line U+0085, no-break space U+00A0, ogham space
-# U+1680, the spaces U+2000-U+200A, line and paragraph separators U+2028 and
-# U+2029, narrow no-break space U+202F, medium mathematical space U+205F and
-# ideographic space U+3000. Written so that Java and RE2 regexes read it alike.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# The characters Python's str.strip() removes (str.isspace), in code point
+# order: tab, line feed, vertical tab, form feed, carriage return, the four
+# information separators U+001C-U+001F, space, next line U+0085, no-break
+# space U+00A0, ogham space U+1680, the spaces U+2000-U+200A, line and
+# paragraph separators U+2028 and U+2029, narrow no-break space U+202F,
+# medium mathematical space U+205F and ideographic space U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # Text values that mean "missing" once stripped.
 NULL_TOKENS = ("nan", "None")
@@ -24,8 +24,8 @@ FOOTER_PREFIX = "Created:"
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim); NULL stays NULL."""
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def normalize_text(c: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

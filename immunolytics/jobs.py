@@ -1,7 +1,9 @@
 """One function per named query: ``(spark, data_dir) -> DataFrame``.
 
-Each reads the raw extracts in ``data_dir``, derives the cleaned tables and
-the star schema with Spark, and returns the lazy result of one job. Jobs that
+Each reads the raw extracts in ``data_dir`` and returns the lazy result of one
+job. Analyses run over the curated layer (cleaned extracts and dimensions,
+materialised once per snapshot of the extracts, see
+:mod:`immunolytics.plans.curated`); profiling and ingest read the raw extracts. Jobs that
 write (warehouse load, CSV export, staging ingest) write under the session's
 warehouse and checkpoint locations.
 """
@@ -11,34 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, profile
-from immunolytics.plans.star import build_star, load_star
+from immunolytics.plans.curated import NUMBERED, curated, without_id
 from immunolytics.sources import staging
 from immunolytics.sources.raw import read_raw
 
 
 def clean_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned coverage rows."""
-    return cleaning.clean_coverage(read_raw(spark, data_dir).coverage)
+    return without_id(curated(spark, data_dir).cleaned.coverage)
 
 
 def clean_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned incidence-rate rows."""
-    return cleaning.clean_incidence(read_raw(spark, data_dir).incidence)
+    return without_id(curated(spark, data_dir).cleaned.incidence)
 
 
 def clean_reported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reported-case rows."""
-    return cleaning.clean_reported_cases(read_raw(spark, data_dir).cases)
+    return without_id(curated(spark, data_dir).cleaned.cases)
 
 
 def clean_vaccine_introduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned vaccine-introduction status rows."""
-    return cleaning.clean_vaccine_introduction(read_raw(spark, data_dir).introduction)
+    return without_id(curated(spark, data_dir).cleaned.introduction)
 
 
 def clean_vaccine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned vaccine-schedule rows."""
-    return cleaning.clean_vaccine_schedule(read_raw(spark, data_dir).schedule)
+    return without_id(curated(spark, data_dir).cleaned.schedule)
 
 
 def rollup_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,52 +50,52 @@ def rollup_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country dimension."""
-    return load_star(spark, data_dir).dim_country
+    return curated(spark, data_dir).star.dim_country
 
 
 def dim_antigen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Antigen dimension."""
-    return load_star(spark, data_dir).dim_antigen
+    return curated(spark, data_dir).star.dim_antigen
 
 
 def dim_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease dimension."""
-    return load_star(spark, data_dir).dim_disease
+    return curated(spark, data_dir).star.dim_disease
 
 
 def dim_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccine dimension."""
-    return load_star(spark, data_dir).dim_vaccine
+    return curated(spark, data_dir).star.dim_vaccine
 
 
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage fact with dense ids in file order."""
-    return load_star(spark, data_dir, with_ids=True).fact_coverage
+    return curated(spark, data_dir).star.fact_coverage
 
 
 def fact_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence fact with dense ids in file order."""
-    return load_star(spark, data_dir, with_ids=True).fact_incidence
+    return curated(spark, data_dir).star.fact_incidence
 
 
 def fact_reported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported-cases fact with dense ids in file order."""
-    return load_star(spark, data_dir, with_ids=True).fact_reported_cases
+    return curated(spark, data_dir).star.fact_reported_cases
 
 
 def fact_vaccine_introduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccine-introduction fact with dense ids in file order."""
-    return load_star(spark, data_dir, with_ids=True).fact_vaccine_introduction
+    return curated(spark, data_dir).star.fact_vaccine_introduction
 
 
 def fact_vaccine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccine-schedule fact with dense ids in file order."""
-    return load_star(spark, data_dir, with_ids=True).fact_vaccine_schedule
+    return curated(spark, data_dir).star.fact_vaccine_schedule
 
 
-def _analysis(fn, with_ids: bool = False):
+def _analysis(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(load_star(spark, data_dir, with_ids=with_ids))
+        return fn(curated(spark, data_dir).star)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -110,7 +112,7 @@ cases_first_vs_last = _analysis(analyses.cases_first_vs_last)
 pct_target_covered = _analysis(analyses.pct_target_covered)
 introduction_timeline = _analysis(analyses.introduction_timeline)
 low_coverage_despite_availability = _analysis(analyses.low_coverage_despite_availability)
-low_coverage_countries_distinct = _analysis(analyses.low_coverage_countries_distinct, with_ids=True)
+low_coverage_countries_distinct = _analysis(analyses.low_coverage_countries_distinct)
 priority_gaps = _analysis(analyses.priority_gaps)
 incidence_by_region = _analysis(analyses.incidence_by_region)
 regional_coverage = _analysis(analyses.regional_coverage)
@@ -154,7 +156,7 @@ coverage_forecast_2030 = _analysis(measures.coverage_forecast)
 
 def schedule_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule detail page for the first scheduled country (smallest code), all vaccines."""
-    star = load_star(spark, data_dir, with_ids=True)
+    star = curated(spark, data_dir).star
     return measures.schedule_detail(star, measures.first_scheduled_country(star))
 
 
@@ -188,16 +190,16 @@ def _scratch(spark: SparkSession, kind: str, data_dir: str) -> str:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the star schema's keys, NOT NULL columns, foreign keys and text lengths."""
-    return constraints.check_constraints(load_star(spark, data_dir, with_ids=True))
+    return constraints.check_constraints(curated(spark, data_dir).star)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per cleaning stage, written as a table and read back."""
     raw = read_raw(spark, data_dir)
-    cleaned = cleaning.clean_all(raw)
-    star = build_star(cleaned, with_ids=False)
+    cur = curated(spark, data_dir)
+    cleaned = cleaning.Cleaned(*(without_id(getattr(cur.cleaned, n)) for n in NUMBERED))
     path = _scratch(spark, "audit", data_dir)
-    load.cleaning_audit(raw, cleaned, star.dim_country).write.mode("overwrite").parquet(path)
+    load.cleaning_audit(raw, cleaned, cur.star.dim_country).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -209,7 +211,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV round trip of the star and rollup tables."""
     raw = read_raw(spark, data_dir)
-    star = build_star(cleaning.clean_all(raw), with_ids=True)
+    star = curated(spark, data_dir).star
     return load.export_cleaned_csv(spark, star, load.rollup_tables(raw), _scratch(spark, "csv", data_dir))
 
 

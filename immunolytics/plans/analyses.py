@@ -12,46 +12,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunolytics.functions.numeric import exact_difference, exact_mean, round_half_up
-from immunolytics.plans.common import at_latest, latest_year, with_country, yes_rows
+from immunolytics.plans.common import latest_coverage_year, with_country, yes_rows
 from immunolytics.plans.star import Star
 
 CY = ["country_code", "year"]
 
 
+def _coverage(star: Star, category: str | None) -> DataFrame:
+    """Coverage rows of every estimation method, or of one method when ``category`` is given."""
+    fc = star.fact_coverage
+    return fc if category is None else fc.filter(F.col("coverage_category") == category)
+
+
+def _introductions(star: Star, first_only: bool) -> DataFrame:
+    """'Yes' rows; with ``first_only`` only the earliest 'Yes' year per country and vaccine."""
+    yes = yes_rows(star.fact_vaccine_introduction)
+    if not first_only:
+        return yes
+    return (
+        yes.filter(F.col("year").isNotNull())
+        .groupBy("country_code", "vaccine_description")
+        .agg(F.min("year").alias("year"))
+    )
+
+
 def _series(fact: DataFrame, code_col: str, code: str, value: str, alias: str) -> DataFrame:
     return fact.filter(F.col(code_col) == code).select(*CY, F.col(value).alias(alias))
 
 
-def coverage_vs_incidence(star: Star, antigen: str = "DTPCV3", disease: str = "PERTUSSIS") -> DataFrame:
+def coverage_vs_incidence(
+    star: Star, antigen: str = "DTPCV3", disease: str = "PERTUSSIS", category: str | None = None
+) -> DataFrame:
     """Every coverage row of the antigen paired with every incidence row of the disease, same country-year."""
-    cov = _series(star.fact_coverage, "antigen_code", antigen, "coverage", f"{antigen.lower()}_coverage")
+    cov = _series(_coverage(star, category), "antigen_code", antigen, "coverage", f"{antigen.lower()}_coverage")
     inc = _series(star.fact_incidence, "disease_code", disease, "incidence_rate", f"{disease.lower()}_incidence")
     return cov.join(inc, CY).orderBy("country_code", "year")
 
 
-def dose_dropoff(star: Star, first: str = "DTPCV1", last: str = "DTPCV3") -> DataFrame:
+def dose_dropoff(star: Star, first: str = "DTPCV1", last: str = "DTPCV3", category: str | None = None) -> DataFrame:
     """First-dose minus last-dose coverage for every pair of rows in a country-year, in points."""
-    d1 = _series(star.fact_coverage, "antigen_code", first, "coverage", "dose1_coverage")
-    d3 = _series(star.fact_coverage, "antigen_code", last, "coverage", "dose3_coverage")
+    cov = _coverage(star, category)
+    d1 = _series(cov, "antigen_code", first, "coverage", "dose1_coverage")
+    d3 = _series(cov, "antigen_code", last, "coverage", "dose3_coverage")
     out = d1.join(d3, CY).withColumn(
         "drop_off_pp", exact_difference(F.col("dose1_coverage"), F.col("dose3_coverage"), 2)
     )
     return out.orderBy(F.desc("drop_off_pp"))
 
 
-def yearly_mean(star: Star, antigen_filter, alias: str, digits: int = 2) -> DataFrame:
+def yearly_mean(star: Star, antigen_filter, alias: str, digits: int = 2, category: str | None = None) -> DataFrame:
     """Mean coverage per year (a NULL year is its own group) over rows matching ``antigen_filter``."""
     return (
-        star.fact_coverage.filter(antigen_filter)
+        _coverage(star, category).filter(antigen_filter)
         .groupBy("year")
         .agg(exact_mean(F.col("coverage"), digits).alias(alias))
         .orderBy("year")
     )
 
 
-def booster_trend(star: Star, antigen: str = "DIPHCV4") -> DataFrame:
+def booster_trend(star: Star, antigen: str = "DIPHCV4", category: str | None = None) -> DataFrame:
     """Yearly mean coverage of the first booster dose, all categories."""
-    return yearly_mean(star, F.col("antigen_code") == antigen, "avg_booster_coverage")
+    return yearly_mean(star, F.col("antigen_code") == antigen, "avg_booster_coverage", category=category)
 
 
 def coverage_by_target_size(star: Star, antigen: str = "DTPCV3") -> DataFrame:
@@ -79,16 +100,17 @@ def incidence_despite_coverage(
     )
 
 
-def cases_around_introduction(star: Star, window: int = 5) -> DataFrame:
+def cases_around_introduction(star: Star, window: int = 5, first_only: bool = False) -> DataFrame:
     """Cases of every disease within +/- ``window`` years of each 'Yes' introduction year.
 
     The band condition is rewritten as an equi-join: each introduction row is
     expanded into its 2 * window + 1 candidate case years, and joined to the
     cases on (country, year). This keeps the shuffle key fine-grained (a hot
     country does not land in one task) and the result exactly the band join.
+    With ``first_only`` each country and vaccine counts only its earliest 'Yes' year.
     """
     intro = (
-        yes_rows(star.fact_vaccine_introduction)
+        _introductions(star, first_only)
         .filter(F.col("country_code").isNotNull() & F.col("year").isNotNull())
         .select(
             "country_code",
@@ -140,7 +162,7 @@ def cases_first_vs_last(star: Star) -> DataFrame:
 
 def pct_target_covered(star: Star) -> DataFrame:
     """Doses over targets per antigen in the latest year, rows with a positive target only."""
-    rows = at_latest(star.fact_coverage).filter(F.col("target_number") > 0)
+    rows = star.fact_coverage.filter((F.col("year") == latest_coverage_year(star)) & (F.col("target_number") > 0))
     pct = F.try_divide(F.sum("doses").cast("double") * F.lit(100.0), F.sum("target_number").cast("double"))
     return (
         rows.groupBy("antigen_code")
@@ -149,9 +171,9 @@ def pct_target_covered(star: Star) -> DataFrame:
     )
 
 
-def introduction_timeline(star: Star) -> DataFrame:
-    """Earliest, latest and mean 'Yes' year per region and vaccine."""
-    rows = with_country(yes_rows(star.fact_vaccine_introduction), star.dim_country, ("who_region",))
+def introduction_timeline(star: Star, first_only: bool = False) -> DataFrame:
+    """Earliest, latest and mean 'Yes' year per region and vaccine (``first_only``: first years only)."""
+    rows = with_country(_introductions(star, first_only), star.dim_country, ("who_region",))
     return (
         rows.groupBy("who_region", "vaccine_description")
         .agg(
@@ -210,10 +232,12 @@ def low_coverage_countries_distinct(star: Star, threshold: float = 50) -> DataFr
     )
 
 
-def priority_gaps(star: Star, antigens: tuple[str, ...] = ("BCG", "HEPB3")) -> DataFrame:
+def priority_gaps(
+    star: Star, antigens: tuple[str, ...] = ("BCG", "HEPB3"), category: str | None = None
+) -> DataFrame:
     """Mean coverage per region and antigen in the latest year of all coverage."""
-    rows = star.fact_coverage.filter(F.col("antigen_code").isin(*antigens))
-    rows = rows.filter(F.col("year") == latest_year(star.fact_coverage))
+    rows = _coverage(star, category).filter(F.col("antigen_code").isin(*antigens))
+    rows = rows.filter(F.col("year") == latest_coverage_year(star))
     return (
         with_country(rows, star.dim_country, ("who_region",))
         .groupBy("who_region", "antigen_code")
@@ -232,10 +256,10 @@ def incidence_by_region(star: Star) -> DataFrame:
     )
 
 
-def regional_coverage(star: Star, antigen: str = "DTPCV3") -> DataFrame:
+def regional_coverage(star: Star, antigen: str = "DTPCV3", category: str | None = None) -> DataFrame:
     """Latest-year mean coverage and number of countries per region, lowest first."""
-    rows = star.fact_coverage.filter(F.col("antigen_code") == antigen)
-    rows = rows.filter(F.col("year") == latest_year(star.fact_coverage))
+    rows = _coverage(star, category).filter(F.col("antigen_code") == antigen)
+    rows = rows.filter(F.col("year") == latest_coverage_year(star))
     return (
         with_country(rows, star.dim_country, ("who_region",))
         .groupBy("who_region")
@@ -247,19 +271,19 @@ def regional_coverage(star: Star, antigen: str = "DTPCV3") -> DataFrame:
     )
 
 
-def campaign_trend(star: Star, antigen: str = "MCV1") -> DataFrame:
+def campaign_trend(star: Star, antigen: str = "MCV1", category: str | None = None) -> DataFrame:
     """Yearly mean coverage of one antigen (exact code)."""
-    return yearly_mean(star, F.col("antigen_code") == antigen, "avg_measles_coverage")
+    return yearly_mean(star, F.col("antigen_code") == antigen, "avg_measles_coverage", category=category)
 
 
-def target_progress(star: Star, pattern: str = "MCV1") -> DataFrame:
+def target_progress(star: Star, pattern: str = "MCV1", category: str | None = None) -> DataFrame:
     """Yearly mean coverage over every antigen whose code contains ``pattern``, ignoring case."""
-    return yearly_mean(star, F.col("antigen_code").ilike(f"%{pattern}%"), "avg_measles_coverage")
+    return yearly_mean(star, F.col("antigen_code").ilike(f"%{pattern}%"), "avg_measles_coverage", category=category)
 
 
-def load_sanity(star: Star, antigen: str = "DTPCV3", year: int = 2023) -> DataFrame:
+def load_sanity(star: Star, antigen: str = "DTPCV3", year: int = 2023, category: str | None = None) -> DataFrame:
     """Regional mean coverage of one antigen in a fixed year, one decimal, highest first."""
-    rows = star.fact_coverage.filter((F.col("antigen_code") == antigen) & (F.col("year") == year))
+    rows = _coverage(star, category).filter((F.col("antigen_code") == antigen) & (F.col("year") == year))
     return (
         with_country(rows, star.dim_country, ("who_region",))
         .groupBy("who_region")

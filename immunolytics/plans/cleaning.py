@@ -66,6 +66,11 @@ _RENAMES = {
 }
 
 
+def cleaned_columns(table: str) -> list[str]:
+    """Column names of a cleaned extract, in output order."""
+    return [*_RENAMES[table].values(), *FILE_ORDER]
+
+
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Rename to snake case in output order and keep the file-order columns."""
     renames = _RENAMES[table]
@@ -84,6 +89,22 @@ def rollup_rows(raw: DataFrame) -> DataFrame:
     return with_year(rollups)
 
 
+def kept_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Country rows that reach the cleaned table, before name filling and copy removal.
+
+    Removing copies never removes the first row of any code (a copy is always
+    later than its original), and names do not decide whether a row is kept,
+    so firsts, distinct pairs and year bounds can be taken from these rows
+    without the two shuffles of the full cleaning.
+    """
+    return normalize_text_columns(with_year(country_rows(raw))).filter(F.col(MEASURE[table]).isNotNull())
+
+
+def coded_kept_rows(raw: DataFrame) -> DataFrame:
+    """Introduction or schedule rows that reach the cleaned table, before copy removal."""
+    return normalize_text_columns(with_year(coded_rows(raw)))
+
+
 def _clean_country_year(raw: DataFrame, table: str) -> DataFrame:
     df = normalize_text_columns(with_year(country_rows(raw)))
     df = fill_name_from_code(df)

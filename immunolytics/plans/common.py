@@ -16,6 +16,21 @@ def at_latest(df: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     return df.filter(F.col("year") == latest_year(df if scope is None else scope))
 
 
+def latest_coverage_year(star) -> Column:
+    """Latest year over all coverage rows."""
+    return latest_year(star.coverage_years)
+
+
+def latest_wuenic_year(star) -> Column:
+    """Latest year over the WUENIC coverage rows (any antigen)."""
+    return latest_year(wuenic(star.coverage_years))
+
+
+def latest_admin_year(star) -> Column:
+    """Latest year over the ADMIN coverage rows (any antigen)."""
+    return latest_year(admin(star.coverage_years))
+
+
 def wuenic(fact_coverage: DataFrame) -> DataFrame:
     """The comparable modelled series: coverage rows estimated by WUENIC."""
     return fact_coverage.filter(F.col("coverage_category") == "WUENIC")

@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 
 from immunolytics.functions.numeric import round_half_up
 from immunolytics.operators.stats import box_stats, corr_matrix, kde_density, pearson, ranked_top, seeded_sample
-from immunolytics.plans.common import admin, at_latest, latest_year, wuenic, with_country, yes_rows
+from immunolytics.plans.common import (
+    admin,
+    latest_admin_year,
+    latest_wuenic_year,
+    latest_year,
+    wuenic,
+    with_country,
+    yes_rows,
+)
 from immunolytics.plans.star import Star
 
 CY = ["country_code", "year"]
 
 
 def _latest_wuenic(star: Star) -> DataFrame:
-    w = wuenic(star.fact_coverage)
-    return at_latest(w)
+    return wuenic(star.fact_coverage).filter(F.col("year") == latest_wuenic_year(star))
 
 
 def coverage_trend(star: Star, antigens: tuple[str, ...] = ("DTPCV3", "MCV1", "BCG")) -> DataFrame:
@@ -110,17 +117,25 @@ def lowest_countries(star: Star, antigen: str = "DTPCV3", k: int = 10) -> DataFr
     return top.select("rank", "country_code", "country_name", "who_region", "coverage")
 
 
-def adoption_curve(star: Star, pattern: str = "HPV") -> DataFrame:
+def adoption_curve(star: Star, pattern: str = "HPV", first_only: bool = False) -> DataFrame:
     """Cumulative 'Yes' rows per region over a zero-filled grid of observed years x regions.
 
     The grid comes from a pivot (regions as columns, zeros filled) unpivoted
     back to long form, so no cross join is needed; the running total is a
-    window per region over at most one row per year.
+    window per region over at most one row per year. With ``first_only`` a
+    country and vaccine count once, in their earliest 'Yes' year, on the same
+    grid of years.
     """
     rows = yes_rows(star.fact_vaccine_introduction).filter(F.col("vaccine_description").ilike(f"%{pattern}%"))
     rows = rows.join(star.dim_country.select("country_code", "who_region"), "country_code", "left")
     rows = rows.filter(F.col("who_region").isNotNull() & F.col("year").isNotNull())
-    wide = rows.groupBy("year").pivot("who_region").count().fillna(0)
+    counted = rows
+    if first_only:
+        counted = rows.groupBy("country_code", "vaccine_description", "who_region").agg(F.min("year").alias("year"))
+    weighted = rows.select("year", "who_region", F.lit(0).alias("_w")).unionByName(
+        counted.select("year", "who_region", F.lit(1).alias("_w"))
+    )
+    wide = weighted.groupBy("year").pivot("who_region").agg(F.sum("_w")).fillna(0)
     regions = [c for c in wide.columns if c != "year"]
     if not regions:
         return rows.select(
@@ -136,7 +151,7 @@ def adoption_curve(star: Star, pattern: str = "HPV") -> DataFrame:
 
 def target_coverage_extremes(star: Star, k: int = 8) -> DataFrame:
     """Antigens with the highest and lowest share of target reached in the latest ADMIN year."""
-    rows = at_latest(admin(star.fact_coverage))
+    rows = admin(star.fact_coverage).filter(F.col("year") == latest_admin_year(star))
     per = rows.groupBy("antigen_code").agg(
         F.coalesce(F.sum("doses"), F.lit(0)).cast("long").alias("doses"),
         F.coalesce(F.sum("target_number"), F.lit(0)).cast("long").alias("target"),
@@ -194,7 +209,7 @@ def method_spread(star: Star, antigen: str = "DTPCV3") -> DataFrame:
 def top_burden(star: Star, disease: str = "MEASLES", antigen: str = "MCV1", k: int = 10) -> DataFrame:
     """The k country rows with most cases in the disease's latest year, beside their WUENIC coverage."""
     cases = star.fact_reported_cases.filter(F.col("disease_code") == disease)
-    ld = latest_year(cases)
+    ld = latest_year(star.case_years.filter(F.col("disease_code") == disease))
     at_ld = cases.filter(F.col("year") == ld)
     top = ranked_top(at_ld, [F.desc("cases"), F.asc("country_code")], k)
     cov = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from immunolytics.functions.numeric import clip
 from immunolytics.operators.stats import exact_median
-from immunolytics.plans.common import at_latest, latest_year, wuenic, with_country
+from immunolytics.plans.common import latest_wuenic_year, wuenic, with_country
 from immunolytics.plans.star import Star
 
 CY = ["country_code", "year"]
@@ -109,7 +109,7 @@ def yoy_coverage_change(star: Star, antigen: str | None = None, years: Sequence[
 def overview_kpis(star: Star) -> DataFrame:
     """One row: latest WUENIC year, its mean coverage, cases, countries under 80 and year-over-year change."""
     w = wuenic(star.fact_coverage)
-    ly = latest_year(w)
+    ly = latest_wuenic_year(star)
     base = w.filter(F.col("year") == ly).groupBy("year").agg(
         F.avg("coverage").alias("avg_coverage"),
         F.count_distinct(F.when(F.col("coverage") < 80, F.col("country_code"))).alias("countries_below_80"),
@@ -129,7 +129,7 @@ def overview_kpis(star: Star) -> DataFrame:
 def country_map(star: Star, antigen: str = "DTPCV3", disease: str = "MEASLES", year: int | None = None) -> DataFrame:
     """Per-country mean coverage of one antigen in one year with the disease's mean incidence, for a map."""
     w = wuenic(star.fact_coverage)
-    yr = F.lit(year) if year is not None else latest_year(w)
+    yr = F.lit(year) if year is not None else latest_wuenic_year(star)
     cov = (
         w.filter((F.col("antigen_code") == antigen) & (F.col("year") == yr))
         .groupBy("country_code")
@@ -146,7 +146,7 @@ def country_map(star: Star, antigen: str = "DTPCV3", disease: str = "MEASLES", y
 
 def regions_vs_target(star: Star, antigen: str = "DTPCV3", target: float = 95.0) -> DataFrame:
     """Latest-year mean WUENIC coverage per region beside the coverage target, lowest first."""
-    rows = with_country(at_latest(wuenic(star.fact_coverage)).filter(F.col("antigen_code") == antigen),
+    rows = with_country(wuenic(star.fact_coverage).filter((F.col("year") == latest_wuenic_year(star)) & (F.col("antigen_code") == antigen)),
                         star.dim_country, ("who_region",))
     out = rows.groupBy("who_region").agg(
         F.avg("coverage").alias("avg_coverage"), F.count_distinct("country_code").alias("n_countries")

@@ -9,13 +9,11 @@ appends a final SELECT that may read any of them.
 
 from __future__ import annotations
 
-from immunolytics.functions.text import WHITESPACE_CLASS
-
-_EDGE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+from immunolytics.functions.text import WHITESPACE
 
 
 def _n(col: str) -> str:
-    s = f"regexp_replace({col}, '{_EDGE}', '', 'g')"
+    s = f"trim({col}, '{WHITESPACE}')"
     return f"CASE WHEN {s} IN ('nan', 'None') THEN NULL ELSE {s} END"
 
 

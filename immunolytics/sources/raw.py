@@ -34,9 +34,22 @@ def typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame, parallelism: int) -> DataFrame:
+    """Round-robin a frame over ``parallelism`` tasks when its source yields fewer splits.
+
+    A workbook extract is one file with few row groups, so cleaning would run
+    in one or two tasks; sources of many files already split widely and are
+    left untouched (no extra shuffle).
+    """
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw extract from Parquet with its declared schema."""
-    return typed(spark.read.schema(RAW_SCHEMAS[table]).parquet(path), table)
+    """Read one raw extract from Parquet with its declared schema, spread over the session's cores."""
+    df = spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    return typed(spread(df, spark.sparkContext.defaultParallelism), table)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
@@ -51,17 +50,35 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}") + 0.0
-    if isinstance(v, (list, tuple)):
+    if hasattr(v, "is_integer") and not isinstance(v, (bool, int, float)):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if isinstance(v, list):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "is_integer") and not isinstance(v, bool) and not isinstance(v, int):
-        return float(f"{float(v):.9g}") + 0.0
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.4g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -72,10 +89,12 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(spark_df, con, sql: str):
+    """Equal as multisets; floats equal within a relative tolerance of 1e-9."""
     cols, expected = rows_of_duck(con, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = rows_of_spark(spark_df)
     assert len(got) == len(expected), (len(got), len(expected))
-    diff_a = Counter(got) - Counter(expected)
-    diff_b = Counter(expected) - Counter(got)
-    assert not diff_a and not diff_b, (list(diff_a.items())[:5], list(diff_b.items())[:5])
+    got.sort(key=_key)
+    expected.sort(key=_key)
+    bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
+    assert not bad, bad[:3]
