@@ -205,7 +205,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning and load job; the warehouse is replaced only when the star is valid."""
-    return load.build_star_schema(spark, read_raw(spark, data_dir))
+    cur = curated(spark, data_dir)
+    cleaned = cleaning.Cleaned(*(without_id(getattr(cur.cleaned, n)) for n in NUMBERED))
+    return load.build_star_schema(spark, read_raw(spark, data_dir), prepared=(cleaned, cur.star))
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from immunolytics.operators.keys import add_dense_id
 from immunolytics.plans.cleaning import Cleaned, clean_all, cleaned_columns
-from immunolytics.plans.star import Star, dims_from_raw
+from immunolytics.plans.star import Star, build_code_dim, build_dim_country, build_dim_disease
 from immunolytics.schemas import RAW_TABLES, STAR_COLUMNS
 from immunolytics.session import checkpoint_dir
 from immunolytics.sources.raw import read_raw, table_path
@@ -78,20 +78,31 @@ def _facts(numbered: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def _numbered(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        name: spark.read.parquet(f"{folder}/{name}").select(id_col, *cleaned_columns(SOURCE[name]))
+        for name, (_, id_col, _) in NUMBERED.items()
+    }
+
+
 def _build(spark: SparkSession, data_dir: str, folder: str) -> None:
-    raw = read_raw(spark, data_dir)
-    cleaned = clean_all(raw)
+    """Clean and number each extract once, then derive the dimensions from the written tables."""
+    cleaned = clean_all(read_raw(spark, data_dir, spread_rows=True))
     for name, (fact, id_col, part) in NUMBERED.items():
         write_table(add_dense_id(getattr(cleaned, name), id_col), f"{folder}/{name}", part)
-    for name, df in dims_from_raw(raw).items():
+    written = Cleaned(**_numbered(spark, folder))
+    dims = {
+        "dim_country": build_dim_country(written),
+        "dim_antigen": build_code_dim(written.coverage, "antigen_code", "antigen_description"),
+        "dim_disease": build_dim_disease(written),
+        "dim_vaccine": build_code_dim(written.schedule, "vaccine_code", "vaccine_description"),
+    }
+    for name, df in dims.items():
         write_table(df, f"{folder}/{name}")
 
 
 def _read(spark: SparkSession, folder: str) -> Curated:
-    numbered = {}
-    for name, (fact, id_col, _) in NUMBERED.items():
-        cols = [id_col, *cleaned_columns(SOURCE[name])]
-        numbered[name] = spark.read.parquet(f"{folder}/{name}").select(*cols)
+    numbered = _numbered(spark, folder)
     dims = {d: spark.read.parquet(f"{folder}/{d}").select(*(c for c, _, _ in STAR_COLUMNS[d])) for d in DIMENSIONS}
     return Curated(cleaned=Cleaned(**numbered), star=Star(**dims, **_facts(numbered)))
 

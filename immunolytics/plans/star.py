@@ -208,7 +208,7 @@ def star_from_raw(raw: RawExtracts, with_ids: bool = False) -> Star:
 
 def load_star(spark: SparkSession, data_dir: str, with_ids: bool = False) -> Star:
     """Raw extracts in ``data_dir`` -> cleaned -> star, as one lazy plan per table."""
-    return star_from_raw(read_raw(spark, data_dir), with_ids)
+    return star_from_raw(read_raw(spark, data_dir, spread_rows=True), with_ids)
 
 
 def read_star(spark: SparkSession, database: str) -> Star:

@@ -46,10 +46,16 @@ def spread(df: DataFrame, parallelism: int) -> DataFrame:
     return df
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw extract from Parquet with its declared schema, spread over the session's cores."""
+def read_extract(spark: SparkSession, path: str, table: str, spread_rows: bool = False) -> DataFrame:
+    """Read one raw extract from Parquet with its declared schema.
+
+    ``spread_rows`` spreads a narrow source over the session's cores before
+    CPU-heavy cleaning; scans that only aggregate leave it off.
+    """
     df = spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
-    return typed(spread(df, spark.sparkContext.defaultParallelism), table)
+    if spread_rows:
+        df = spread(df, spark.sparkContext.defaultParallelism)
+    return typed(df, table)
 
 
 @dataclass(frozen=True)
@@ -70,6 +76,6 @@ class RawExtracts:
         return cls(*(typed(tables[t], t) for t in RAW_TABLES))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> RawExtracts:
+def read_raw(spark: SparkSession, data_dir: str, spread_rows: bool = False) -> RawExtracts:
     """Read all five raw extracts from a data folder."""
-    return RawExtracts(*(read_extract(spark, table_path(data_dir, t), t) for t in RAW_TABLES))
+    return RawExtracts(*(read_extract(spark, table_path(data_dir, t), t, spread_rows) for t in RAW_TABLES))
