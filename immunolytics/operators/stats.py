@@ -59,30 +59,23 @@ def box_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
 def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pairwise-complete Pearson matrix in long form ``(x, y, r, n)``, every ordered pair.
 
-    One aggregation pass computes the co-moments of each unordered pair; the
+    Each row is exploded into its unordered variable pairs and the co-moments
+    are aggregated per pair (map-side combined, one small group per pair); the
     diagonal is exactly 1 wherever it is defined, and the matrix is symmetric.
     """
-    aggs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            xa, yb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [
-                F.regr_count(yb, xa).alias(f"n__{a}__{b}"),
-                pearson(xa, yb).alias(f"r__{a}__{b}"),
-            ]
-    wide = df.agg(*aggs)
-    cells = []
-    for a in columns:
-        for b in columns:
-            i, j = sorted((columns.index(a), columns.index(b)))
-            p, q = columns[i], columns[j]
-            r = F.col(f"r__{p}__{q}")
-            if a == b:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            cells.append(
-                F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r"), F.col(f"n__{p}__{q}").alias("n"))
-            )
-    return wide.select(F.inline(F.array(*cells)))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    cells = F.array(*(
+        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).cast("double").alias("vx"),
+                 F.col(b).cast("double").alias("vy"))
+        for a, b in pairs
+    ))
+    long = df.select(F.explode(cells).alias("_p")).select("_p.*")
+    stats = long.groupBy("x", "y").agg(
+        F.regr_count(F.col("vy"), F.col("vx")).alias("n"), pearson(F.col("vx"), F.col("vy")).alias("r")
+    )
+    stats = stats.withColumn("r", F.when(F.col("x") == F.col("y"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")))
+    mirror = stats.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r", "n")
+    return stats.select("x", "y", "r", "n").unionByName(mirror)
 
 
 def seeded_sample(df: DataFrame, n: int, seed: int, keys: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunolytics.operators.concurrent import run_all
 from immunolytics.operators.keys import add_dense_id
 from immunolytics.plans.cleaning import Cleaned, clean_all, cleaned_columns
 from immunolytics.plans.star import Star, build_code_dim, build_dim_country, build_dim_disease
@@ -88,8 +89,10 @@ def _numbered(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def _build(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Clean and number each extract once, then derive the dimensions from the written tables."""
     cleaned = clean_all(read_raw(spark, data_dir, spread_rows=True))
-    for name, (fact, id_col, part) in NUMBERED.items():
-        write_table(add_dense_id(getattr(cleaned, name), id_col), f"{folder}/{name}", part)
+    run_all(
+        (lambda n=name, i=id_col, p=part: write_table(add_dense_id(getattr(cleaned, n), i), f"{folder}/{n}", p))
+        for name, (fact, id_col, part) in NUMBERED.items()
+    )
     written = Cleaned(**_numbered(spark, folder))
     dims = {
         "dim_country": build_dim_country(written),
@@ -97,8 +100,7 @@ def _build(spark: SparkSession, data_dir: str, folder: str) -> None:
         "dim_disease": build_dim_disease(written),
         "dim_vaccine": build_code_dim(written.schedule, "vaccine_code", "vaccine_description"),
     }
-    for name, df in dims.items():
-        write_table(df, f"{folder}/{name}")
+    run_all((lambda n=name, df=df: write_table(df, f"{folder}/{n}")) for name, df in dims.items())
 
 
 def _read(spark: SparkSession, folder: str) -> Curated:
@@ -107,9 +109,20 @@ def _read(spark: SparkSession, folder: str) -> Curated:
     return Curated(cleaned=Cleaned(**numbered), star=Star(**dims, **_facts(numbered)))
 
 
+_OPENED: dict[tuple[str, str], Curated] = {}
+
+
 def curated(spark: SparkSession, data_dir: str) -> Curated:
-    """The curated layer for the current snapshot of ``data_dir``, built on first use."""
+    """The curated layer for the current snapshot of ``data_dir``, built on first use.
+
+    The snapshot fingerprint is checked on every call; frames already opened
+    for that snapshot in this application are reused, so their file listings
+    are not repeated.
+    """
     root = f"{checkpoint_dir(spark)}/immunolytics_curated/{snapshot_key(spark, data_dir)}"
+    opened = _OPENED.get((spark.sparkContext.applicationId, root))
+    if opened is not None:
+        return opened
     try:
         build = spark.read.parquet(f"{root}/manifest").first()["build"]
     except AnalysisException:
@@ -120,7 +133,9 @@ def curated(spark: SparkSession, data_dir: str) -> Curated:
         spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").parquet(
             f"{root}/manifest"
         )
-    return _read(spark, f"{root}/{build}")
+    out = _read(spark, f"{root}/{build}")
+    _OPENED[(spark.sparkContext.applicationId, root)] = out
+    return out
 
 
 def without_id(df: DataFrame) -> DataFrame:

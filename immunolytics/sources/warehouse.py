@@ -22,13 +22,16 @@ FACT_PARTITION = {
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write one table as Parquet; partitioned facts are range-partitioned so a hot item spreads over tasks."""
+    """Write one table as Parquet, partitioned facts laid out by item code, then country and year.
+
+    Rows are hash-distributed on (item code, country): a hot item spreads
+    over many tasks, each task writes few partition folders, and no sampling
+    pass re-evaluates the input as range partitioning would.
+    """
     if partition_by is None:
         df.write.mode("overwrite").parquet(path)
         return
-    laid = df.repartitionByRange(partition_by, "country_code", "year").sortWithinPartitions(
-        partition_by, "country_code", "year"
-    )
+    laid = df.repartition(partition_by, "country_code").sortWithinPartitions(partition_by, "country_code", "year")
     laid.write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 

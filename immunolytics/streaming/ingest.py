@@ -23,8 +23,12 @@ def stream_stage(
     tables: tuple[str, ...] = RAW_TABLES,
     max_files_per_trigger: int = 1,
 ) -> dict[str, str]:
-    """Stage every file that has landed so far, then stop (an ``availableNow`` run per extract)."""
+    """Stage every file that has landed so far, then stop (an ``availableNow`` run per extract).
+
+    The per-extract queries run side by side and are all awaited.
+    """
     out = {}
+    queries = []
     for t in tables:
         source = (
             spark.readStream.schema(RAW_SCHEMAS[t])
@@ -39,6 +43,8 @@ def stream_stage(
             .trigger(availableNow=True)
             .start(f"{staging_root}/{t}")
         )
-        query.awaitTermination()
+        queries.append(query)
         out[t] = f"{staging_root}/{t}"
+    for query in queries:
+        query.awaitTermination()
     return out
