@@ -15,6 +15,7 @@ sees a half-written build, and files on shared storage survive lost executors.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import uuid
 from dataclasses import dataclass
 
@@ -52,8 +53,21 @@ class Curated:
     star: Star
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so a change to the cleaning code starts a fresh build."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def snapshot_key(spark: SparkSession, data_dir: str) -> str:
-    """Fingerprint of the raw extract files (paths, sizes, modification times)."""
+    """Fingerprint of the raw extract files (paths, sizes, modification times) and of the cleaning code."""
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -65,7 +79,7 @@ def snapshot_key(spark: SparkSession, data_dir: str) -> str:
         F.sum("length").alias("bytes"),
         F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
     ).first()
-    text = f"{data_dir}|{row['n']}|{row['bytes']}|{row['h']}"
+    text = f"{data_dir}|{row['n']}|{row['bytes']}|{row['h']}|{CODE_DIGEST}"
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
