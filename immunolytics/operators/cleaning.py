@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunolytics.functions.text import normalize_text, parse_year, starts_with_footer
-from immunolytics.schemas import FILE_ORDER
+from immunolytics.schemas import FILE_ORDER, SRC_FILE, SRC_ROW
 
 
 def drop_footer(df: DataFrame, key: str) -> DataFrame:
@@ -64,11 +64,32 @@ def fill_name_from_code(df: DataFrame, code: str = "CODE", name: str = "NAME") -
     return filled.select(*df.columns)
 
 
-def drop_exact_duplicates(df: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
-    """Keep the first row (file order) of each group equal in all data columns; NULLs compare equal."""
-    data = [c for c in df.columns if c not in order]
-    kept = df.groupBy(*data).agg(F.min(F.struct(*order)).alias("_first"))
-    return kept.select(*data, *(F.col(f"_first.{c}").alias(c) for c in order))
+ROW_BITS = 32
+
+
+def file_ranks(df: DataFrame) -> DataFrame:
+    """0-based rank of each source file name (one small row per file)."""
+    files = df.select(SRC_FILE).filter(F.col(SRC_FILE).isNotNull()).distinct()
+    return files.select(SRC_FILE, (F.row_number().over(Window.orderBy(SRC_FILE)) - 1).cast("long").alias("_fr"))
+
+
+def drop_exact_duplicates(df: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+    """Keep the first row (file order) of each group equal in all data columns; NULLs compare equal.
+
+    File order is encoded as one long, ``file_rank * 2^32 + _src_row`` (a
+    spreadsheet has far fewer than 2^32 rows), so the aggregation buffer is a
+    fixed-width number: Spark hash-aggregates with map-side combining instead
+    of sorting the wide rows. ``ranks`` may come from the raw table (any
+    superset of the files keeps the order).
+    """
+    ranks = file_ranks(df) if ranks is None else ranks
+    data = [c for c in df.columns if c not in FILE_ORDER]
+    order_key = F.shiftleft(F.col("_fr"), ROW_BITS) + F.col(SRC_ROW)
+    keyed = df.join(ranks, SRC_FILE).select(*data, order_key.alias("_ok"))
+    kept = keyed.groupBy(*data).agg(F.min("_ok").alias("_ok"))
+    kept = kept.withColumn("_fr", F.shiftright(F.col("_ok"), ROW_BITS))
+    back = kept.join(ranks, "_fr")
+    return back.select(*data, SRC_FILE, F.col("_ok").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias(SRC_ROW))
 
 
 def first_per_key(df: DataFrame, keys: list[str], values: list[str], order: list) -> DataFrame:

@@ -26,6 +26,7 @@ from immunolytics.functions.text import title_domain
 from immunolytics.operators.cleaning import (
     drop_exact_duplicates,
     drop_footer,
+    file_ranks,
     fill_name_from_code,
     normalize_text_columns,
     split_grain,
@@ -111,7 +112,7 @@ def _clean_country_year(raw: DataFrame, table: str) -> DataFrame:
     df = df.filter(F.col(MEASURE[table]).isNotNull())
     if table == "coverage_data":
         df = df.withColumn("COVERAGE", clip(F.col("COVERAGE"), 0, 100))
-    return _conform(drop_exact_duplicates(df), table)
+    return _conform(drop_exact_duplicates(df, file_ranks(raw)), table)
 
 
 def clean_coverage(raw: DataFrame) -> DataFrame:
@@ -138,14 +139,14 @@ def clean_vaccine_introduction(raw: DataFrame) -> DataFrame:
     """Cleaned yearly introduction status rows; INTRO normalised to 'Yes', 'No' or NULL."""
     df = normalize_text_columns(with_year(coded_rows(raw)))
     df = df.withColumn("INTRO", title_domain(F.col("INTRO")))
-    return _conform(drop_exact_duplicates(df), "vaccine_introduction_data")
+    return _conform(drop_exact_duplicates(df, file_ranks(raw)), "vaccine_introduction_data")
 
 
 def clean_vaccine_schedule(raw: DataFrame) -> DataFrame:
     """Cleaned schedule rows; blank target group and age marked 'NOT_SPECIFIED', comments kept."""
     df = normalize_text_columns(with_year(coded_rows(raw)))
     df = df.fillna(NOT_SPECIFIED, subset=["TARGETPOP", "AGEADMINISTERED"])
-    return _conform(drop_exact_duplicates(df), "vaccine_schedule_data")
+    return _conform(drop_exact_duplicates(df, file_ranks(raw)), "vaccine_schedule_data")
 
 
 @dataclass(frozen=True)
