@@ -51,6 +51,56 @@ class Slicers:
 NO_SLICERS = Slicers()
 
 
+def _on(value: str, when: Column | None) -> Column:
+    return F.col(value) if when is None else F.when(when, F.col(value))
+
+
+# The dashboard's named measures, as aggregate expressions over fact rows
+# (optionally restricted to rows matching ``when``).
+
+
+def avg_coverage(when: Column | None = None) -> Column:
+    """Unweighted mean coverage."""
+    return F.avg(_on("coverage", when))
+
+
+def total_doses(when: Column | None = None) -> Column:
+    """Sum of doses (NULL when no row has a value)."""
+    return F.sum(_on("doses", when)).cast("long")
+
+
+def total_target(when: Column | None = None) -> Column:
+    """Sum of target populations (NULL when no row has a value)."""
+    return F.sum(_on("target_number", when)).cast("long")
+
+
+def share_of_target(when: Column | None = None) -> Column:
+    """Doses over targets as a fraction; NULL on a zero or missing divisor, never clipped."""
+    return F.try_divide(total_doses(when).cast("double"), total_target(when).cast("double"))
+
+
+def total_cases(when: Column | None = None) -> Column:
+    """Sum of reported cases."""
+    return F.sum(_on("cases", when)).cast("long")
+
+
+def avg_incidence(when: Column | None = None) -> Column:
+    """Unweighted mean incidence rate (only meaningful within one disease)."""
+    return F.avg(_on("incidence_rate", when))
+
+
+def countries_below(threshold: float = 80, when: Column | None = None) -> Column:
+    """Distinct countries with any coverage value under ``threshold``; 0 when none."""
+    low = F.col("coverage") < threshold
+    cond = low if when is None else (when & low)
+    return F.count_distinct(F.when(cond, F.col("country_code")))
+
+
+def dropoff_pp(first: str = "DTPCV1", last: str = "DTPCV3") -> Column:
+    """Mean first-dose coverage minus mean last-dose coverage (a difference of means)."""
+    return avg_coverage(F.col("antigen_code") == first) - avg_coverage(F.col("antigen_code") == last)
+
+
 def coverage_measures(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Per (year, region): mean WUENIC coverage, countries with any WUENIC value under 80,
     ADMIN doses and targets and their ratio (a fraction, never clipped)."""
@@ -58,13 +108,13 @@ def coverage_measures(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
     rows = rows.filter(F.col("year").isNotNull() & F.col("coverage_category").isin("WUENIC", "ADMIN"))
     is_w = F.col("coverage_category") == "WUENIC"
     is_a = F.col("coverage_category") == "ADMIN"
-    out = rows.groupBy("year", "who_region").agg(
-        F.avg(F.when(is_w, F.col("coverage"))).alias("avg_coverage"),
-        F.count_distinct(F.when(is_w & (F.col("coverage") < 80), F.col("country_code"))).alias("countries_below_80"),
-        F.sum(F.when(is_a, F.col("doses"))).cast("long").alias("total_doses"),
-        F.sum(F.when(is_a, F.col("target_number"))).cast("long").alias("total_target"),
+    return rows.groupBy("year", "who_region").agg(
+        avg_coverage(is_w).alias("avg_coverage"),
+        countries_below(80, is_w).alias("countries_below_80"),
+        total_doses(is_a).alias("total_doses"),
+        total_target(is_a).alias("total_target"),
+        share_of_target(is_a).alias("share_of_target"),
     )
-    return out.withColumn("share_of_target", F.try_divide(F.col("total_doses").cast("double"), F.col("total_target").cast("double")))
 
 
 def disease_measures(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
@@ -78,8 +128,8 @@ def disease_measures(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
     rows = slicers.apply(with_country(cases.unionByName(rates), star.dim_country, ("who_region",)), "disease_code")
     rows = rows.filter(F.col("year").isNotNull())
     return rows.groupBy("year", "who_region", "disease_code").agg(
-        F.sum(F.when(F.col("_c"), F.col("cases"))).cast("long").alias("total_cases"),
-        F.avg(F.when(~F.col("_c"), F.col("incidence_rate"))).alias("avg_incidence"),
+        total_cases(F.col("_c")).alias("total_cases"),
+        avg_incidence(~F.col("_c")).alias("avg_incidence"),
     )
 
 
@@ -111,14 +161,9 @@ def overview_kpis(star: Star) -> DataFrame:
     w = wuenic(star.fact_coverage)
     ly = latest_wuenic_year(star)
     base = w.filter(F.col("year") == ly).groupBy("year").agg(
-        F.avg("coverage").alias("avg_coverage"),
-        F.count_distinct(F.when(F.col("coverage") < 80, F.col("country_code"))).alias("countries_below_80"),
-    )
-    cases = (
-        star.fact_reported_cases.filter(F.col("year") == ly)
-        .groupBy("year")
-        .agg(F.sum("cases").cast("long").alias("total_cases"))
+        avg_coverage().alias("avg_coverage"), countries_below(80).alias("countries_below_80")
     )
+    cases = star.fact_reported_cases.filter(F.col("year") == ly).groupBy("year").agg(total_cases().alias("total_cases"))
     yoy = yoy_coverage_change(star).select("year", "yoy_change")
     out = base.join(cases, "year", "left").join(yoy, "year", "left")
     return out.select(
@@ -164,11 +209,12 @@ def country_dropoff(
     rows = slicers.apply(with_country(wuenic(star.fact_coverage), star.dim_country))
     rows = rows.filter(F.col("antigen_code").isin(first, last))
     out = rows.groupBy("country_code", "country_name").agg(
-        F.avg(F.when(F.col("antigen_code") == first, F.col("coverage"))).alias("mean_dtpcv1"),
-        F.avg(F.when(F.col("antigen_code") == last, F.col("coverage"))).alias("mean_dtpcv3"),
+        avg_coverage(F.col("antigen_code") == first).alias("mean_dtpcv1"),
+        avg_coverage(F.col("antigen_code") == last).alias("mean_dtpcv3"),
+        dropoff_pp(first, last).alias("dropoff_pp"),
     )
     out = out.filter(F.col("mean_dtpcv1").isNotNull() & F.col("mean_dtpcv3").isNotNull())
-    return out.withColumn("dropoff_pp", F.col("mean_dtpcv1") - F.col("mean_dtpcv3")).orderBy(F.desc("dropoff_pp"))
+    return out.orderBy(F.desc("dropoff_pp"))
 
 
 def first_scheduled_country(star: Star) -> Column:
