@@ -24,14 +24,15 @@ FACT_PARTITION = {
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write one table as Parquet, partitioned facts laid out by item code, then country and year.
 
-    Rows are hash-distributed on (item code, country): a hot item spreads
-    over many tasks, each task writes few partition folders, and no sampling
-    pass re-evaluates the input as range partitioning would.
+    A rebalance on the item code lets adaptive execution split a hot item (or
+    a hot country within it) into several write tasks and merge small ones,
+    so each task writes few partition folders of a sensible size; unlike range
+    partitioning, no sampling pass re-evaluates the input.
     """
     if partition_by is None:
         df.write.mode("overwrite").parquet(path)
         return
-    laid = df.repartition(partition_by, "country_code").sortWithinPartitions(partition_by, "country_code", "year")
+    laid = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "country_code", "year")
     laid.write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
