@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star-schema constraint checks."""
+"""DuckDB restatements (SQL) of the star-schema constraint checks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest, rollup, audit, load and export summaries."""
+"""DuckDB restatements (SQL) of the ingest, rollup, audit, load and export summaries."""
 
 from __future__ import annotations
 

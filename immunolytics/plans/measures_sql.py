@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard measures, over the star CTEs."""
+"""DuckDB restatements (SQL) of the dashboard measures, over the star CTEs."""
 
 from __future__ import annotations
 

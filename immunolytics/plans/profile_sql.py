@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-extract profiles."""
+"""DuckDB restatements (SQL) of the raw-extract profiles."""
 
 from __future__ import annotations
 

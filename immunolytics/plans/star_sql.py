@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned extracts and the star schema.
+"""DuckDB restatements (SQL) of the cleaned extracts and the star schema.
 
 These statements restate the cleaning rules declaratively over the raw
 extract tables registered as views under their own names (coverage_data,

@@ -32,6 +32,6 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_sql(spark, folder, name):
     d = sf_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, d), duck_for(d), CASES[name])

@@ -28,7 +28,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_sql(spark, folder, name):
     d = sf_dir(folder)
     df = getattr(jobs, name)(spark, d)
     assert_same_rows(df, duck_for(d), CASES[name])
