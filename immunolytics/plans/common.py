@@ -11,11 +11,6 @@ def latest_year(df: DataFrame) -> Column:
     return df.select(F.max("year")).scalar()
 
 
-def at_latest(df: DataFrame, scope: DataFrame | None = None) -> DataFrame:
-    """Rows of ``df`` at the maximum year of ``scope`` (default: ``df`` itself)."""
-    return df.filter(F.col("year") == latest_year(df if scope is None else scope))
-
-
 def latest_coverage_year(star) -> Column:
     """Latest year over all coverage rows."""
     return latest_year(star.coverage_years)
