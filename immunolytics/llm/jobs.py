@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunolytics.llm import packing, token_counts, token_files, warc
+from immunolytics.llm.fingerprints import compare_with_edits
+from immunolytics.llm.near_dedup import near_duplicates
+from immunolytics.llm.piece_codec import encode_and_decode
 from immunolytics.llm.quality_rules import apply_quality_rules
 from immunolytics.llm.rule_ensemble import RATIOS, fit_rule_ensemble, text_statistics
-from immunolytics.llm.storage import saved
+from immunolytics.llm.storage import new_folder, saved
+from immunolytics.llm.toxicity import score_toxicity, train_toxicity
 
 ACCEPTED_QUALITY = 0.3
 
 
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the data folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -46,3 +58,47 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its quality score from 0 to 1."""
     return score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 2048 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records on shared storage and read the archives back."""
+    folder = new_folder(spark, "warc")
+    warc.write_pages(read(spark, data_dir, "pages"), folder)
+    return warc.read_pages(spark, folder)
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and which document of each group stays."""
+    return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each document's fingerprint is to that of an edited form and to that of the next document."""
+    return compare_with_edits(read(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's sentencepiece ids and of the text decoded from them."""
+    return encode_and_decode(read(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its probability per toxicity category and whether it counts as toxic."""
+    docs = read(spark, data_dir, "documents")
+    return score_toxicity(docs, train_toxicity(docs, read(spark, data_dir, "labels")))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to keyed files on shared storage and read them back."""
+    files = token_files.write_token_files(read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return token_files.read_token_files(files)
