@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunolytics.llm.storage import saved
-from immunolytics.llm.subwords import END, ID_BYTES, SubwordEncoder
+from immunolytics.llm.subwords import END, ID_BYTES, encoder
 from immunolytics.llm.word_hashes import slices
 
 WINDOW = 2048
@@ -40,11 +40,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, wi
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer_path)
         for batch in batches:
-            for part, _, _ in slices(batch, "text"):
+            for part, _, _ in slices(batch, "text", 1 << 20):
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder(tokenizer_path).encode(part.column("text").to_pylist()), strict=True):
                     ids += END
                     for at in range(0, len(ids), window * ID_BYTES):
                         piece = ids[at : at + window * ID_BYTES]

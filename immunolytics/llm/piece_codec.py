@@ -4,7 +4,7 @@ A text starts as single characters. The agenda holds every adjacent pair that
 the vocabulary knows as one piece, best score first, then leftmost; the best is
 merged and its new neighbours enter the agenda until none is left. No piece has
 a word mark after another character, so merges never cross into the next word,
-and each distinct word is merged once per task. The first text of every Arrow
+and each distinct word is merged once per Python worker. The first text of every Arrow
 slice is encoded by the sentencepiece library too, and a difference is an error.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -30,7 +31,7 @@ WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 class PieceEncoder:
     """Encodes texts as the library does with the same model, without sampling."""
 
-    def __init__(self, model_path: str, table_size: int = 700_000):
+    def __init__(self, model_path: str, table_size: int = 450_000):
         self.model = SentencePieceProcessor(model_file=model_path)
         self.pieces = {}
         for i in range(self.model.get_piece_size()):
@@ -87,15 +88,21 @@ class PieceEncoder:
         return [self.model.decode(np.frombuffer(ids, "<u4").tolist()) for ids in encoded]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model_path: str) -> PieceEncoder:
+    """This worker's encoder, kept from task to task."""
+    return PieceEncoder(model_path)
+
+
 def encode_and_decode(docs: DataFrame, model_path: str, with_text: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` for every row, and ``ids`` and ``decoded`` if asked for."""
     kinds = {"doc_id": "long", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     kinds |= {"ids": "binary", "decoded": "string"} if with_text else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = encoder_of(model_path)
         for batch in batches:
-            for part, _, _ in slices(batch, "text"):
+            for part, _, _ in slices(batch, "text", 1 << 20):
                 texts = part.column("text").to_pylist()
                 encoded = encoder.encode(texts)
                 if encoder.model.encode(texts[0] or "", add_bos=True, add_eos=True) != np.frombuffer(encoded[0], "<u4").tolist():

@@ -1,14 +1,15 @@
-"""Token ids of whole texts by the tokenizers library, each distinct piece of text encoded once per task.
+"""Token ids of whole texts by the tokenizers library, each distinct piece of text encoded once per worker.
 
 Words repeat, and a byte-pair tokenizer treats every run "white space, then
 other characters" on its own: no token and no merge crosses from a word into
 the white space after it. So a text's ids are those of its runs in order. They
-are looked up in a table of bounded size that lives as long as its task.
+are looked up in a table of bounded size that lives as long as its Python worker.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -21,7 +22,7 @@ END = (1).to_bytes(ID_BYTES, "little")
 class SubwordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
-    def __init__(self, path: str, table_size: int = 800_000):
+    def __init__(self, path: str, table_size: int = 450_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.table: dict[str, bytes] = {}
@@ -39,3 +40,9 @@ class SubwordEncoder:
             for run, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.table[run] = b"".join([x.to_bytes(ID_BYTES, "little") for x in encoding.ids])
         return [b"".join(map(self.table.__getitem__, r)) for r in runs]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> SubwordEncoder:
+    """This worker's encoder, kept from task to task."""
+    return SubwordEncoder(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -88,11 +89,17 @@ def vocabulary(model_path: str) -> list[str]:
     return [model.id_to_piece(i) for i in range(model.get_piece_size()) if not any(f(i) for f in special)]
 
 
+@lru_cache(maxsize=1)
+def counter_of(model_path: str) -> PieceCounter:
+    """This worker's counter, kept from task to task."""
+    return PieceCounter(vocabulary(model_path))
+
+
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` for every row; NULL, empty and blank texts have none of either."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(vocabulary(model_path))
+        counter = counter_of(model_path)
         for batch in batches:
             for part, _, _ in slices(batch, "text"):
                 words = [WORD.findall(t or "") for t in part.column("text").to_pylist()]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunolytics.llm.storage import new_folder, opened, saved
-from immunolytics.llm.subwords import END, ID_BYTES, SubwordEncoder
+from immunolytics.llm.subwords import END, ID_BYTES, encoder
 from immunolytics.llm.word_hashes import GOLDEN, mix, slices
 
 NO_KEY = -(2**63)
@@ -141,13 +141,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     folder = folder or new_folder(docs.sparkSession, "token-files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer_path)
-
         def records() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
-                for part, _, _ in slices(batch, "text"):
+                for part, _, _ in slices(batch, "text", 1 << 20):
                     keys = part.column("doc_id").fill_null(NO_KEY).to_pylist()
-                    for key, ids in zip(keys, encoder.encode(part.column("text").to_pylist()), strict=True):
+                    for key, ids in zip(keys, encoder(tokenizer_path).encode(part.column("text").to_pylist()), strict=True):
                         yield key, ids + END
 
         rows = records()
