@@ -20,6 +20,9 @@ WHITESPACE = (
 # Text values that mean "missing" once stripped.
 NULL_TOKENS = ("nan", "None")
 
+# A decimal number. Spark's cast alone would also take a type suffix, as in '2015d'.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 FOOTER_PREFIX = "Created:"
 
 
@@ -36,7 +39,7 @@ def normalize_text(c: Column, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Col
 
 def parse_year(c: Column) -> Column:
     """Whole-number text ('2015', '2015.0') to int; anything else, fractions included, to NULL."""
-    d = c.try_cast("double")
+    d = F.when(c.rlike(NUMBER), c.try_cast("double"))
     whole = (d == F.floor(d)) & d.between(-2147483648, 2147483647)
     return F.when(whole, d.cast("int"))
 

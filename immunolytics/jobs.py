@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, profile
+from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, outcomes, profile
 from immunolytics.plans.curated import NUMBERED, curated, without_id
 from immunolytics.sources import staging
 from immunolytics.sources.raw import read_raw
@@ -121,6 +121,12 @@ target_progress = _analysis(analyses.target_progress)
 load_sanity = _analysis(analyses.load_sanity)
 first_introductions = _analysis(analyses.first_introductions)
 
+dropoff_trend_by_region = _analysis(outcomes.dropoff_trend_by_region)
+intro_effect_on_cases = _analysis(outcomes.intro_effect_on_cases)
+missed_people = _analysis(outcomes.missed_people)
+outbreak_years = _analysis(outcomes.outbreak_years)
+vaccine_reach_by_region = _analysis(outcomes.vaccine_reach_by_region)
+
 coverage_trend = _analysis(explore.coverage_trend)
 global_association_series = _analysis(explore.global_association_series)
 global_association_corr = _analysis(explore.global_association_corr)

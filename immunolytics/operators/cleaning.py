@@ -64,7 +64,7 @@ def fill_name_from_code(df: DataFrame, code: str = "CODE", name: str = "NAME") -
     return filled.select(*df.columns)
 
 
-ROW_BITS = 32
+ROWS_PER_FILE = "10000000000000000000BD"
 
 
 def file_ranks(df: DataFrame) -> DataFrame:
@@ -76,20 +76,20 @@ def file_ranks(df: DataFrame) -> DataFrame:
 def drop_exact_duplicates(df: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Keep the first row (file order) of each group equal in all data columns; NULLs compare equal.
 
-    File order is encoded as one long, ``file_rank * 2^32 + _src_row`` (a
-    spreadsheet has far fewer than 2^32 rows), so the aggregation buffer is a
-    fixed-width number: Spark hash-aggregates with map-side combining instead
-    of sorting the wide rows. ``ranks`` may come from the raw table (any
-    superset of the files keeps the order).
+    File order is encoded as one decimal, ``file_rank * 10^19 + _src_row``, which
+    holds any 64-bit row number. The aggregation buffer so is a fixed-width
+    number: Spark hash-aggregates with map-side combining instead of sorting
+    the wide rows. ``ranks`` may come from the raw table (any superset of the
+    files keeps the order).
     """
     ranks = file_ranks(df) if ranks is None else ranks
     data = [c for c in df.columns if c not in FILE_ORDER]
-    order_key = F.shiftleft(F.col("_fr"), ROW_BITS) + F.col(SRC_ROW)
+    order_key = F.expr(f"cast(cast(_fr as decimal(18,0)) * {ROWS_PER_FILE} + {SRC_ROW} as decimal(38,0))")
     keyed = df.join(ranks, SRC_FILE).select(*data, order_key.alias("_ok"))
     kept = keyed.groupBy(*data).agg(F.min("_ok").alias("_ok"))
-    kept = kept.withColumn("_fr", F.shiftright(F.col("_ok"), ROW_BITS))
+    kept = kept.withColumn("_fr", F.expr(f"_ok div {ROWS_PER_FILE}"))
     back = kept.join(ranks, "_fr")
-    return back.select(*data, SRC_FILE, F.col("_ok").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias(SRC_ROW))
+    return back.select(*data, SRC_FILE, F.expr(f"cast(_ok % {ROWS_PER_FILE} as bigint)").alias(SRC_ROW))
 
 
 def first_per_key(df: DataFrame, keys: list[str], values: list[str], order: list) -> DataFrame:

@@ -70,10 +70,12 @@ def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         for a, b in pairs
     ))
     long = df.select(F.explode(cells).alias("_p")).select("_p.*")
+    named = df.sparkSession.createDataFrame(pairs, "x string, y string")
     stats = long.groupBy("x", "y").agg(
         F.regr_count(F.col("vy"), F.col("vx")).alias("n"), pearson(F.col("vx"), F.col("vy")).alias("r")
     )
     stats = stats.withColumn("r", F.when(F.col("x") == F.col("y"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")))
+    stats = named.join(stats, ["x", "y"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     mirror = stats.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r", "n")
     return stats.select("x", "y", "r", "n").unionByName(mirror)
 

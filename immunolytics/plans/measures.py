@@ -157,17 +157,22 @@ def yoy_coverage_change(star: Star, antigen: str | None = None, years: Sequence[
 
 
 def overview_kpis(star: Star) -> DataFrame:
-    """One row: latest WUENIC year, its mean coverage, cases, countries under 80 and year-over-year change."""
+    """One row, also without any WUENIC row: latest WUENIC year, its mean coverage, cases, countries under 80 and year-over-year change."""
     w = wuenic(star.fact_coverage)
     ly = latest_wuenic_year(star)
+    latest = w.agg(F.max("year").alias("year"))
     base = w.filter(F.col("year") == ly).groupBy("year").agg(
         avg_coverage().alias("avg_coverage"), countries_below(80).alias("countries_below_80")
     )
     cases = star.fact_reported_cases.filter(F.col("year") == ly).groupBy("year").agg(total_cases().alias("total_cases"))
     yoy = yoy_coverage_change(star).select("year", "yoy_change")
-    out = base.join(cases, "year", "left").join(yoy, "year", "left")
+    out = latest.join(base, "year", "left").join(cases, "year", "left").join(yoy, "year", "left")
     return out.select(
-        F.col("year").alias("latest_year"), "avg_coverage", "total_cases", "countries_below_80", "yoy_change"
+        F.col("year").alias("latest_year"),
+        "avg_coverage",
+        "total_cases",
+        F.coalesce("countries_below_80", F.lit(0)).cast("long").alias("countries_below_80"),
+        "yoy_change",
     )
 
 

@@ -10,18 +10,14 @@ skip the numbering shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immunolytics.operators.cleaning import first_per_key
 from immunolytics.operators.keys import add_dense_id
-from immunolytics.plans.cleaning import Cleaned, clean_all, coded_kept_rows, kept_rows
-from immunolytics.operators.cleaning import normalize_text_columns
-from immunolytics.plans.cleaning import country_rows
-from immunolytics.schemas import FILE_ORDER, MEASURE, SRC_FILE, SRC_ROW, STAR_COLUMNS
-from immunolytics.sources.raw import RawExtracts, read_raw
+from immunolytics.plans.cleaning import Cleaned
+from immunolytics.schemas import FILE_ORDER, SRC_FILE, SRC_ROW, STAR_COLUMNS
 
 
 def _ranked(df: DataFrame, priority: int, cols: list[str]) -> DataFrame:
@@ -136,81 +132,3 @@ def build_star(c: Cleaned, with_ids: bool = True) -> Star:
         dim_vaccine=build_code_dim(c.schedule, "vaccine_code", "vaccine_description"),
         **build_facts(c, with_ids),
     )
-
-
-def _first_struct(df: DataFrame, priority: int, key: str, value: F.Column, alias: str) -> DataFrame:
-    k = F.struct(F.lit(priority).alias("p"), F.col(SRC_FILE), F.col(SRC_ROW), value.alias("v"))
-    return df.groupBy(F.col(key).alias(alias)).agg(F.min(k).alias("k"))
-
-
-def _firsts(parts: list[DataFrame], alias: str, value: str) -> DataFrame:
-    both = reduce(lambda a, b: a.unionByName(b), parts)
-    return both.groupBy(alias).agg(F.min("k").alias("k")).select(alias, F.col("k.v").alias(value))
-
-
-def dims_from_raw(raw: RawExtracts) -> dict[str, DataFrame]:
-    """The four dimensions straight from the raw extracts, equal to building them from the cleaned tables.
-
-    Each is one partially aggregated pass per extract: the first kept row per
-    code (by source priority and file order) or the distinct code pairs.
-    """
-    name_parts = []
-    for prio, (table, df) in enumerate(
-        (("coverage_data", raw.coverage), ("incidence_rate_data", raw.incidence), ("reported_cases_data", raw.cases))
-    ):
-        rows = normalize_text_columns(country_rows(df)).select("CODE", "NAME", MEASURE[table], SRC_FILE, SRC_ROW)
-        first = F.min(F.when(F.col(MEASURE[table]).isNotNull(), F.struct(SRC_FILE, SRC_ROW, "NAME")))
-        fill = F.min(F.when(F.col("NAME").isNotNull(), F.struct(SRC_FILE, SRC_ROW, "NAME")))
-        per = rows.groupBy("CODE").agg(first.alias("f"), fill.alias("g")).filter(F.col("f").isNotNull())
-        name = F.when(F.col("CODE").isNull(), F.col("f.NAME")).otherwise(F.coalesce(F.col("f.NAME"), F.col("g.NAME")))
-        name_parts.append(per.select(
-            F.col("CODE").alias("country_code"),
-            F.struct(F.lit(prio).alias("p"), F.col(f"f.{SRC_FILE}"), F.col(f"f.{SRC_ROW}"), name.alias("v")).alias("k"),
-        ))
-    countries = _firsts(name_parts, "country_code", "country_name")
-    regions = _firsts(
-        [_first_struct(coded_kept_rows(df), p, "ISO_3_CODE", F.col("WHO_REGION"), "country_code")
-         for p, df in enumerate((raw.introduction, raw.schedule))],
-        "country_code", "who_region",
-    )
-    dim_country = countries.join(regions, "country_code", "left").select("country_code", "country_name", "who_region")
-    cov = kept_rows(raw.coverage, "coverage_data")
-    dim_antigen = (
-        cov.select(F.col("ANTIGEN").alias("antigen_code"), F.col("ANTIGEN_DESCRIPTION").alias("antigen_description"))
-        .filter(F.col("antigen_code").isNotNull()).distinct()
-    )
-    disease_parts = [
-        _first_struct(kept_rows(df, t).filter(F.col("DISEASE").isNotNull()), p, "DISEASE",
-                      F.col("DISEASE_DESCRIPTION"), "disease_code")
-        for p, (t, df) in enumerate((("incidence_rate_data", raw.incidence), ("reported_cases_data", raw.cases)))
-    ]
-    dim_disease = _firsts(disease_parts, "disease_code", "disease_description")
-    dim_vaccine = (
-        coded_kept_rows(raw.schedule)
-        .select(F.col("VACCINECODE").alias("vaccine_code"), F.col("VACCINE_DESCRIPTION").alias("vaccine_description"))
-        .filter(F.col("vaccine_code").isNotNull()).distinct()
-    )
-    return {"dim_country": dim_country, "dim_antigen": dim_antigen, "dim_disease": dim_disease, "dim_vaccine": dim_vaccine}
-
-
-def star_from_raw(raw: RawExtracts, with_ids: bool = False) -> Star:
-    """Star for analyses straight from raw extracts: full cleaning for facts, light passes for the rest."""
-    facts = build_facts(clean_all(raw), with_ids)
-    periods = kept_rows(raw.coverage, "coverage_data").select(
-        F.col("CODE").alias("country_code"), F.col("YEAR").alias("year"), F.col("ANTIGEN").alias("antigen_code"),
-        F.col("COVERAGE_CATEGORY").alias("coverage_category"),
-    )
-    case_periods = kept_rows(raw.cases, "reported_cases_data").select(
-        F.col("CODE").alias("country_code"), F.col("YEAR").alias("year"), F.col("DISEASE").alias("disease_code")
-    )
-    return Star(**dims_from_raw(raw), **facts, coverage_periods=periods, case_periods=case_periods)
-
-
-def load_star(spark: SparkSession, data_dir: str, with_ids: bool = False) -> Star:
-    """Raw extracts in ``data_dir`` -> cleaned -> star, as one lazy plan per table."""
-    return star_from_raw(read_raw(spark, data_dir, spread_rows=True), with_ids)
-
-
-def read_star(spark: SparkSession, database: str) -> Star:
-    """The star as loaded into the session catalog by the warehouse load job."""
-    return Star(**{name: spark.table(f"{database}.{name}") for name in STAR_COLUMNS})

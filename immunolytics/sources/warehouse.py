@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Partition column of each fact: the item filters (antigen, disease, status)
-# prune whole folders; rows inside are sorted by country and year so Parquet
-# row-group statistics serve country-year lookups and joins.
-FACT_PARTITION = {
+# Item column by which each fact is laid out: its rows are sorted by item, then
+# country and year, so that Parquet statistics serve item filters and
+# country-year lookups. The item stays a column of the files: folder names
+# would lose the difference between an empty code and none, and between 001 and 1.
+FACT_LAYOUT = {
     "fact_coverage": "antigen_code",
     "fact_incidence": "disease_code",
     "fact_reported_cases": "disease_code",
@@ -21,19 +22,19 @@ FACT_PARTITION = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write one table as Parquet, partitioned facts laid out by item code, then country and year.
+def write_table(df: DataFrame, path: str, layout_by: str | None = None) -> None:
+    """Write one table as Parquet, facts laid out by item code, then country and year.
 
     A rebalance on the item code lets adaptive execution split a hot item (or
     a hot country within it) into several write tasks and merge small ones,
-    so each task writes few partition folders of a sensible size; unlike range
+    so each task writes one file of a sensible size; unlike range
     partitioning, no sampling pass re-evaluates the input.
     """
-    if partition_by is None:
+    if layout_by is None:
         df.write.mode("overwrite").parquet(path)
         return
-    laid = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "country_code", "year")
-    laid.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    laid = df.hint("rebalance", layout_by).sortWithinPartitions(layout_by, "country_code", "year")
+    laid.write.mode("overwrite").parquet(path)
 
 
 def publish(spark: SparkSession, database: str, locations: dict[str, str], columns: dict[str, list[str]]) -> None:
@@ -42,10 +43,8 @@ def publish(spark: SparkSession, database: str, locations: dict[str, str], colum
     for name, path in locations.items():
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-        if name in FACT_PARTITION:
-            spark.catalog.recoverPartitions(f"{database}.{name}")
 
 
 def read_table(spark: SparkSession, database: str, name: str, columns: list[str]) -> DataFrame:
-    """A published table with its columns in declared order (partition columns come last on disk)."""
+    """A published table with its columns in declared order."""
     return spark.table(f"{database}.{name}").select(*(F.col(c) for c in columns))

@@ -1,7 +1,8 @@
 """Incremental staging of landing extract files with exactly-once file accounting.
 
 Each extract is a file stream over a landing folder: files named
-``<table>*.parquet`` belong to that extract, in any arrival order. The sink is
+``<table>*.parquet``, and the files in folders of such a name, belong to that
+extract, in any arrival order. The sink is
 Spark's Parquet file sink, whose commit log together with the query's
 checkpoint makes every file staged exactly once: a stop and restart from the
 same checkpoint resumes with the files not yet taken, and a batch that was
@@ -21,7 +22,7 @@ def stream_stage(
     staging_root: str,
     checkpoint_root: str,
     tables: tuple[str, ...] = RAW_TABLES,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> dict[str, str]:
     """Stage every file that has landed so far, then stop (an ``availableNow`` run per extract).
 
@@ -32,9 +33,8 @@ def stream_stage(
     for t in tables:
         source = (
             spark.readStream.schema(RAW_SCHEMAS[t])
-            .option("pathGlobFilter", f"{t}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir)
+            .parquet(f"{landing_dir}/{t}*.parquet")
         )
         query = (
             source.writeStream.format("parquet")
