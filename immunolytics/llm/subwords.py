@@ -15,14 +15,22 @@ from tokenizers import Tokenizer
 
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+SPACE_AFTER_WHITE = re.compile(f"[{WHITE}] ")
 ID_BYTES = 4
 END = (1).to_bytes(ID_BYTES, "little")
 
 
+def runs_of(text: str) -> list[str]:
+    """Parts that a tokenizer treats on their own: plain cuts before single spaces where those are enough."""
+    if "\0" in text or SPACE_AFTER_WHITE.search(text):
+        return RUNS.findall(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class SubwordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
-    def __init__(self, path: str, table_size: int = 450_000):
+    def __init__(self, path: str, table_size: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.table: dict[str, bytes] = {}
@@ -30,7 +38,7 @@ class SubwordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
-        runs = [RUNS.findall(t or "") for t in texts]
+        runs = [runs_of(t or "") for t in texts]
         new = list(set().union(*runs).difference(self.table))
         if len(self.table) + len(new) > self.table_size:
             self.table = {}

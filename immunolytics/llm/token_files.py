@@ -1,7 +1,7 @@
 """Token-id files with keyed access through a minimal perfect hash.
 
-A file holds the ids of consecutive documents as raw little-endian 32-bit
-numbers, then the documents' keys and starts, then the index. The index sends
+A file holds the ids of consecutive documents as raw little-endian numbers, of
+16 bits if the vocabulary allows and else of 32, then the documents' keys and starts, then the index. The index sends
 each key to a number below the count of keys, where the record's number and 32
 fingerprint bits of the key stand. A lookup so reads a few bytes at known places,
 whatever the size of the file, and an absent key is refused, but for one in four
@@ -25,7 +25,7 @@ from immunolytics.llm.subwords import END, ID_BYTES, encoder
 from immunolytics.llm.word_hashes import GOLDEN, mix, slices
 
 NO_KEY = -(2**63)
-FOOTER = struct.Struct("<8s4Q")
+FOOTER = struct.Struct("<8s5Q")
 MAGIC = b"TOKENS01"
 
 
@@ -78,10 +78,10 @@ class TokenFile:
         store, path = opened(address)
         self.file = store.open_input_file(path)
         size = self.file.size()
-        magic, self.n_ids, self.n_docs, n_keys, n_levels = FOOTER.unpack(self.file.read_at(FOOTER.size, size - FOOTER.size))
+        magic, self.width, self.n_ids, self.n_docs, n_keys, n_levels = FOOTER.unpack(self.file.read_at(FOOTER.size, size - FOOTER.size))
         if magic != MAGIC:
             raise ValueError(f"{address} is not a token file")
-        at = self.n_ids * ID_BYTES
+        at = self.n_ids * self.width
         self.keys, at = self._array(at, self.n_docs, "<i8")
         self.starts, at = self._array(at, self.n_docs + 1, "<i8")
         self.slots, at = self._array(at, 2 * n_keys, "<u4")
@@ -105,19 +105,20 @@ class TokenFile:
         return np.where((slot >= 0) & (mark == fingerprint(keys)), record.astype(np.int64), -1)
 
     def ids(self, record: int) -> bytes:
-        """The ids of one record."""
+        """The ids of one record, as little-endian unsigned 32-bit numbers."""
         start, end = self.starts[record : record + 2]
-        return self.file.read_at(int(end - start) * ID_BYTES, int(start) * ID_BYTES)
+        raw = self.file.read_at(int(end - start) * self.width, int(start) * self.width)
+        return np.frombuffer(raw, f"<u{self.width}").astype("<u4").tobytes()
 
 
-def write_file(address: str, records: Iterator[tuple[int, bytes]]) -> tuple[int, int, int]:
-    """Write (key, ids) records that come in key order; returns the first key and the numbers of records and ids."""
+def write_file(address: str, records: Iterator[tuple[int, bytes]], width: int) -> tuple[int, int, int]:
+    """Write (key, ids) records that come in key order, with ``width`` bytes an id; returns the first key and the numbers of records and ids."""
     store, path = opened(address)
     store.create_dir(path.rpartition("/")[0])
     keys, starts = [], [0]
     with store.open_output_stream(path) as out:
         for key, ids in records:
-            out.write(ids)
+            out.write(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
             keys.append(key)
             starts.append(starts[-1] + len(ids) // ID_BYTES)
         distinct, first = np.unique(np.array(keys, np.int64), return_index=True)
@@ -127,7 +128,7 @@ def write_file(address: str, records: Iterator[tuple[int, bytes]]) -> tuple[int,
         levels = [np.packbits(x) for x in index.levels]
         for part in (np.array(keys, "<i8"), np.array(starts, "<i8"), slots, np.array([len(x) for x in index.levels], "<i8"), *levels):
             out.write(part.tobytes())
-        out.write(FOOTER.pack(MAGIC, starts[-1], len(keys), len(distinct), len(levels)))
+        out.write(FOOTER.pack(MAGIC, width, starts[-1], len(keys), len(distinct), len(levels)))
     return keys[0], len(keys), starts[-1]
 
 
@@ -151,7 +152,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
         rows = records()
         if (first := next(rows, None)) is not None:
             path = f"{folder}/{uuid.uuid4().hex}.tokens"
-            row = (path, *write_file(path, (r for rs in ([first], rows) for r in rs)))
+            width = 2 if encoder(tokenizer_path).tokenizer.get_vocab_size() <= 1 << 16 else 4
+            row = (path, *write_file(path, (r for rs in ([first], rows) for r in rs), width))
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["path", "first_key", "n_docs", "n_ids"])
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id")
