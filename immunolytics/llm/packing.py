@@ -68,11 +68,10 @@ def combinations(bins: int) -> list[tuple[int, ...]]:
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray, rounds: int = 600) -> np.ndarray:
     """x >= 0 that nearly minimises |a x - b|, by accelerated projected gradients."""
-    gram, target = a.T @ a, a.T @ b
-    rate = 1 / np.abs(gram).sum(axis=1).max()
+    rate = 1 / max(1.0, a.sum(axis=0).max() * a.sum(axis=1).max())
     x = ahead = np.zeros(a.shape[1])
     for k in range(rounds):
-        new = np.maximum(0, ahead - rate * (gram @ ahead - target))
+        new = np.maximum(0, ahead - rate * ((a @ ahead - b) @ a))
         ahead = new + k / (k + 3) * (new - x)
         x = new
     return x
