@@ -35,17 +35,15 @@ def test_matches_duckdb_sql(spark, folder, name):
 
 
 @pytest.mark.parametrize("folder", ["odd"])
-def test_lazy_star_equals_curated_and_cleaned_paths(spark, folder):
+def test_stored_star_equals_a_fresh_build(spark, folder):
     from immunolytics.plans.cleaning import clean_all
     from immunolytics.plans.curated import curated
-    from immunolytics.plans.star import build_star, load_star
+    from immunolytics.plans.star import build_star
     from immunolytics.sources.raw import read_raw
 
     d = sf_dir(folder)
-    lazy = load_star(spark, d, with_ids=True).tables()
     full = build_star(clean_all(read_raw(spark, d)), with_ids=True).tables()
     cur = curated(spark, d).star.tables()
-    for name in lazy:
-        a, b, c = lazy[name], full[name], cur[name]
-        assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0, name
+    for name in full:
+        b, c = full[name], cur[name]
         assert b.exceptAll(c).count() == 0 and c.exceptAll(b).count() == 0, name

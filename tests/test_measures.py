@@ -7,7 +7,7 @@ import pytest
 from immunolytics import jobs
 from immunolytics.plans import measures
 from immunolytics.plans import measures_sql as q
-from immunolytics.plans.star import load_star
+from immunolytics.plans.curated import curated
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
 CASES = {
@@ -32,7 +32,7 @@ def test_matches_duckdb_sql(spark, folder, name):
 
 
 def test_year_slicer_keeps_change(spark):
-    star = load_star(spark, sf_dir("sf0.001"))
+    star = curated(spark, sf_dir("sf0.001")).star
     full = {r.year: r.yoy_change for r in measures.yoy_coverage_change(star).collect()}
     last = max(full)
     sliced = measures.yoy_coverage_change(star, years=[last]).collect()
@@ -41,7 +41,7 @@ def test_year_slicer_keeps_change(spark):
 
 
 def test_region_slicer_restricts_groups(spark):
-    star = load_star(spark, sf_dir("sf0.001"))
+    star = curated(spark, sf_dir("sf0.001")).star
     region = star.dim_country.filter("who_region IS NOT NULL").agg({"who_region": "min"}).first()[0]
     out = measures.coverage_measures(star, measures.Slicers(regions=[region])).collect()
     assert out and {r.who_region for r in out} == {region}

@@ -32,7 +32,7 @@ def test_filters_and_pruning_reach_the_scan(spark):
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
-    assert "PartitionFilters: [isnotnull(antigen_code" in text
+    assert "EqualTo(antigen_code,DTPCV3)" in text.split("PushedFilters:")[1].split("\n")[0]
     assert "coverage_category_description" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
