@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, outcomes, profile
+from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, outcomes, planning, profile, quarantine, releases
 from immunolytics.plans.curated import NUMBERED, curated, without_id
 from immunolytics.sources import staging
-from immunolytics.sources.raw import read_raw
+from immunolytics.sources.raw import read_extract, read_raw, table_path
+from immunolytics.sources.warehouse import publish, saved_table, write_version
+
+FACTS, ROLLUPS, RELEASES, ACCEPTED = (f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted"))
 
 
 def clean_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +47,13 @@ def clean_vaccine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region, income-group and global rollup rows, kept apart from the star schema."""
-    return cleaning.rollups_long(read_raw(spark, data_dir))
+    """Region, income-group and global rollup rows, kept apart from the star schema.
+
+    Each extract's rollup rows are also written as a catalog table with all raw columns.
+    """
+    raw = read_raw(spark, data_dir)
+    publish(spark, ROLLUPS, write_version(spark, ROLLUPS, load.rollup_tables(raw)))
+    return cleaning.rollups_long(raw)
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,28 +77,28 @@ def dim_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage fact with dense ids in file order."""
-    return curated(spark, data_dir).star.fact_coverage
+    """Coverage fact with dense ids in file order, written as a catalog table."""
+    return saved_table(curated(spark, data_dir).star.fact_coverage, FACTS, "fact_coverage")
 
 
 def fact_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidence fact with dense ids in file order."""
-    return curated(spark, data_dir).star.fact_incidence
+    """Incidence fact with dense ids in file order, written as a catalog table."""
+    return saved_table(curated(spark, data_dir).star.fact_incidence, FACTS, "fact_incidence")
 
 
 def fact_reported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported-cases fact with dense ids in file order."""
-    return curated(spark, data_dir).star.fact_reported_cases
+    """Reported-cases fact with dense ids in file order, written as a catalog table."""
+    return saved_table(curated(spark, data_dir).star.fact_reported_cases, FACTS, "fact_reported_cases")
 
 
 def fact_vaccine_introduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vaccine-introduction fact with dense ids in file order."""
-    return curated(spark, data_dir).star.fact_vaccine_introduction
+    """Vaccine-introduction fact with dense ids in file order, written as a catalog table."""
+    return saved_table(curated(spark, data_dir).star.fact_vaccine_introduction, FACTS, "fact_vaccine_introduction")
 
 
 def fact_vaccine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vaccine-schedule fact with dense ids in file order."""
-    return curated(spark, data_dir).star.fact_vaccine_schedule
+    """Vaccine-schedule fact with dense ids in file order, written as a catalog table."""
+    return saved_table(curated(spark, data_dir).star.fact_vaccine_schedule, FACTS, "fact_vaccine_schedule")
 
 
 def _analysis(fn):
@@ -126,6 +134,38 @@ intro_effect_on_cases = _analysis(outcomes.intro_effect_on_cases)
 missed_people = _analysis(outcomes.missed_people)
 outbreak_years = _analysis(outcomes.outbreak_years)
 vaccine_reach_by_region = _analysis(outcomes.vaccine_reach_by_region)
+dashboard_coverage_cube = _analysis(planning.dashboard_coverage_cube)
+dose_demand_forecast = _analysis(planning.dose_demand_forecast)
+within_country_association = _analysis(planning.within_country_association)
+
+
+def rollup_case_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied regional and global case totals against the countries' own reports."""
+    rollups = cleaning.rollup_rows(read_raw(spark, data_dir).cases)
+    return planning.rollup_case_reconciliation(rollups, curated(spark, data_dir).star)
+
+
+def merge_coverage_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage fact brought up to date with the later release, written as a catalog table."""
+    release = read_extract(spark, table_path(data_dir, "coverage_release_data"), "coverage_data")
+    merged = releases.merge_coverage_release(
+        curated(spark, data_dir).cleaned.coverage, cleaning.clean_coverage(release, keep_copies=True)
+    )
+    return saved_table(merged, RELEASES, "fact_coverage")
+
+
+def denominator_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence rows of the extract and the later release whose rate has an unusual base."""
+    release = read_extract(spark, table_path(data_dir, "incidence_release_data"), "incidence_rate_data")
+    cleaned = {"incidence_rate_data": curated(spark, data_dir).cleaned.incidence, "incidence_release_data": cleaning.clean_incidence(release)}
+    return releases.denominator_check(cleaned)
+
+
+def load_star_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star without the rows that break its keys or NOT NULL columns; those are set aside."""
+    cur = curated(spark, data_dir)
+    return quarantine.load_star_with_quarantine(cur.star, cur.cleaned, ACCEPTED)
+
 
 coverage_trend = _analysis(explore.coverage_trend)
 global_association_series = _analysis(explore.global_association_series)

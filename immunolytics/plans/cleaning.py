@@ -106,18 +106,21 @@ def coded_kept_rows(raw: DataFrame) -> DataFrame:
     return normalize_text_columns(with_year(coded_rows(raw)))
 
 
-def _clean_country_year(raw: DataFrame, table: str) -> DataFrame:
+def _clean_country_year(raw: DataFrame, table: str, keep_copies: bool = False) -> DataFrame:
     df = normalize_text_columns(with_year(country_rows(raw)))
     df = fill_name_from_code(df)
     df = df.filter(F.col(MEASURE[table]).isNotNull())
     if table == "coverage_data":
         df = df.withColumn("COVERAGE", clip(F.col("COVERAGE"), 0, 100))
-    return _conform(drop_exact_duplicates(df, file_ranks(raw)), table)
+    return _conform(df if keep_copies else drop_exact_duplicates(df, file_ranks(raw)), table)
 
 
-def clean_coverage(raw: DataFrame) -> DataFrame:
-    """Cleaned coverage rows, one per kept raw row, with its source file and row."""
-    return _clean_country_year(raw, "coverage_data")
+def clean_coverage(raw: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """Cleaned coverage rows, one per kept raw row, with its source file and row.
+
+    ``keep_copies`` leaves exact copies in, for releases whose last row counts.
+    """
+    return _clean_country_year(raw, "coverage_data", keep_copies)
 
 
 def clean_incidence(raw: DataFrame) -> DataFrame:

@@ -7,9 +7,13 @@ so readers never see a mix of old and new tables from a failed load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunolytics.session import warehouse_dir
+
 # Item column by which each fact is laid out: its rows are sorted by item, then
 # country and year, so that Parquet statistics serve item filters and
 # country-year lookups. The item stays a column of the files: folder names
@@ -37,12 +41,36 @@ def write_table(df: DataFrame, path: str, layout_by: str | None = None) -> None:
     laid.write.mode("overwrite").parquet(path)
 
 
-def publish(spark: SparkSession, database: str, locations: dict[str, str], columns: dict[str, list[str]]) -> None:
-    """Point the catalog tables of ``database`` at freshly written folders."""
+def write_version(spark: SparkSession, database: str, tables: dict[str, DataFrame], root: str | None = None) -> dict[str, str]:
+    """Write a new version of some tables to a folder of its own; returns each table's location for ``publish``."""
+    base = f"{root or warehouse_dir(spark)}/{database}_versions/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        write_table(df, f"{base}/{name}", FACT_LAYOUT.get(name))
+    return {name: f"{base}/{name}" for name in tables}
+
+
+def publish(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
+    """Point the catalog tables of ``database`` at freshly written folders.
+
+    A table that exists with the same columns is switched in one step, so its
+    readers see the old or the new rows and never a missing table.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, path in locations.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        table = f"{database}.{name}"
+        schema = spark.read.parquet(path).schema
+        if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+
+def saved_table(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Write one catalog table and read it back."""
+    spark = df.sparkSession
+    publish(spark, database, write_version(spark, database, {name: df}))
+    return spark.table(f"{database}.{name}")
 
 
 def read_table(spark: SparkSession, database: str, name: str, columns: list[str]) -> DataFrame:
