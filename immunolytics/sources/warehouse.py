@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunolytics.operators.concurrent import run_all
 from immunolytics.session import warehouse_dir
 
 # Item column by which each fact is laid out: its rows are sorted by item, then
@@ -44,8 +45,7 @@ def write_table(df: DataFrame, path: str, layout_by: str | None = None) -> None:
 def write_version(spark: SparkSession, database: str, tables: dict[str, DataFrame], root: str | None = None) -> dict[str, str]:
     """Write a new version of some tables to a folder of its own; returns each table's location for ``publish``."""
     base = f"{root or warehouse_dir(spark)}/{database}_versions/{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        write_table(df, f"{base}/{name}", FACT_LAYOUT.get(name))
+    run_all((lambda n=name, df=df: write_table(df, f"{base}/{n}", FACT_LAYOUT.get(n))) for name, df in tables.items())
     return {name: f"{base}/{name}" for name in tables}
 
 
