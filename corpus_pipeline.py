@@ -33,8 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return only(docs, near_duplicates(docs).where("kept"))
+    """One document of each group that a similarity of 0.8 or more links."""
+    return only(docs, near_duplicates(docs, percent=80).where("kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 1. Every text becomes a signature of 256 values. Documents whose sets of
    five-word shingles are equal form one class, which continues as one row.
-2. Signatures are cut into 32 bands. Classes that agree on a band are
+2. Signatures are cut into bands. Classes that agree on a band are
    candidates; the groups that candidates form, directly or through others,
-   hold every pair that needs a look. Two sets of similarity 0.85 share no
-   band with probability (1 - 0.85^8)^32, about 4 in 100,000.
+   hold every pair that needs a look. Bands are as long as the similarity asked
+   for allows: two sets that just reach it share no band with a probability of
+   (1 - 0.85^8)^32 at 0.85, about 4 in 100,000, and (1 - 0.8^6)^42 at 0.8, about
+   3 in a million.
 3. Only texts in such groups are read again. Inside a group all pairs are
    compared on their full sets through the shingles they share. A large group
    is cut into blocks, and each pair of blocks is a task of its own, so no task
@@ -27,7 +29,7 @@ from immunolytics.llm.components import connected_components
 from immunolytics.llm.storage import saved
 from immunolytics.llm.word_hashes import GOLDEN, mix, shingle_hashes, slices, word_hashes
 
-SLOTS, BANDS, ROWS = 257, 32, 8
+SLOTS, MISSED = 257, 1e-4
 UNSET = np.uint64(2**64 - 1)
 BLOCK_SHINGLES = 400_000
 
@@ -63,8 +65,15 @@ def superminhash(shingles: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -
     return signature
 
 
-def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: the size of its shingle set, a 128-bit digest of the set, and a hash per band."""
+def band_length(percent: int) -> int:
+    """The most values a band can have so that pairs of similarity ``percent`` / 100 are missed less often than ``MISSED``."""
+    missed = lambda length: (1 - (percent / 100) ** length) ** (SLOTS // length)
+    return max((n for n in range(1, 17) if missed(n) < MISSED), default=1)
+
+
+def sign(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Per text: the size of its shingle set, a 128-bit digest of the set, and a hash per band of ``length`` values."""
+    bands = SLOTS // length
     for batch in batches:
         for part, data, offsets in slices(batch, "text"):
             words, _, firsts = word_hashes(data, offsets)
@@ -74,16 +83,16 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             distinct, bounds = np.concatenate(sets), np.r_[0, np.cumsum(sizes)]
             sums = [np.r_[np.uint64(0), np.cumsum(mix(distinct + np.uint64(k)))] for k in (1, 2)]
             digest = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
-            rows = superminhash(distinct, bounds)[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
-            band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) * GOLDEN, rows.shape[:2]).copy()
-            for k in range(ROWS):
+            rows = superminhash(distinct, bounds)[:, : bands * length].reshape(-1, bands, length)
+            band = np.broadcast_to(np.arange(bands, dtype=np.uint64) * GOLDEN, rows.shape[:2]).copy()
+            for k in range(length):
                 band = mix(band + rows[:, :, k])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(sizes),
                     pa.array([d.tobytes() for d in digest], pa.binary()),
-                    pa.ListArray.from_arrays(np.arange(0, band.size + 1, BANDS, dtype=np.int32), band.reshape(-1).view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(0, band.size + 1, bands, dtype=np.int32), band.reshape(-1).view(np.int64)),
                 ],
                 ["doc_id", "n_shingles", "digest", "bands"],
             )
@@ -136,7 +145,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     id can't name a group: they are kept unless a document with an id is linked.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = saved(texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, bands array<long>"))
+    length = band_length(percent)
+    signed = saved(texts.mapInArrow(lambda batches: sign(batches, length), "doc_id long, n_shingles long, digest binary, bands array<long>"))
     classes = saved(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")

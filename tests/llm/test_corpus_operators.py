@@ -51,6 +51,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_pipeline_drops_near_copies_from_a_similarity_of_80_percent(spark):
+    pick, texts = random.Random(3), []
+    for i in range(0, 60, 2):
+        words = [f"w{pick.randint(0, 10**6)}" for _ in range(100)]
+        near = [*words[:30], "new", *words[31:70], "new", *words[71:]]  # shares 86 of 106 shingles
+        texts += [(i, " ".join(words)), (i + 1, " ".join(near))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
+
+
 def test_quality_scores_separate_held_out_labels(spark):
     folder = sf_dir("sf0.01")
     labels = jobs.read(spark, folder, "labels").select("doc_id", "quality")
