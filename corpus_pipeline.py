@@ -8,33 +8,51 @@ stage's documents, so a stage can be repeated without those before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from immunolytics.llm import jobs
 from immunolytics.llm.near_dedup import near_duplicates
 from immunolytics.llm.packing import pack_documents
-from immunolytics.llm.storage import new_folder
+from immunolytics.llm.storage import new_folder, stored
 from immunolytics.llm.toxicity import score_toxicity, train_toxicity
 
 
-def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among ``kept``; a document without an id can't be judged and stays."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, for ids can be NULL or repeat; stored, so that numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose number is among ``kept``, without the number."""
+    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
-    return only(docs, jobs.score_quality(docs, jobs.read(spark, data_dir, "labels")).where("predicted = 1"))
+    rows = numbered(docs)
+    return only(rows, jobs.score_quality(rows, jobs.read(spark, data_dir, "labels"), "_row").where("predicted = 1"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that count as toxic."""
     chain = train_toxicity(docs, jobs.read(spark, data_dir, "labels"))
-    return only(docs, score_toxicity(docs, chain).where("NOT is_toxic"))
+    rows = numbered(docs)
+    scored = score_toxicity(rows.select(F.col("_row").alias("doc_id"), "text"), chain)
+    return only(rows, scored.where("NOT is_toxic").withColumnRenamed("doc_id", "_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that a similarity of 0.8 or more links."""
-    return only(docs, near_duplicates(docs, percent=80).where("kept"))
+    """The document with the smallest id of each group that a similarity of 0.8 or more links.
+
+    Texts without words are never linked; of those that repeat an id, one stays.
+    """
+    rows = numbered(docs)
+    judged = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80).withColumnRenamed("doc_id", "_row")
+    repeats = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    group = F.when(repeats.isNull(), F.col("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(judged, "_row").groupBy(group, repeats).agg(first.alias("first"))
+    return only(rows, kept.select("first._row"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -41,17 +41,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` per row of ``docs``.
+def score_quality(docs: DataFrame, labels: DataFrame, *also: str) -> DataFrame:
+    """``doc_id``, the columns ``also``, ``held_out``, ``score`` and ``predicted`` per row of ``docs``.
 
     The model learns from labelled documents outside the held-out fifth. A NULL
     text counts as empty. Statistics are computed once per text and saved, for
     they serve both training and scoring.
     """
-    statistics = saved(text_statistics(docs.select("doc_id", "text")).drop("text"))
+    statistics = saved(text_statistics(docs.select("doc_id", *also, "text")).drop("text"))
     marks = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("_quality"))
     model = fit_rule_ensemble(statistics.join(marks, "doc_id").select(*RATIOS, "_quality"), "_quality")
-    scored = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score"))
+    scored = statistics.select("doc_id", *also, held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int"))
 
 

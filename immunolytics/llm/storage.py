@@ -28,6 +28,13 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_dir(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` computed once and read back from Parquet in a new folder: compressed, and only the columns that are used."""
+    folder = new_folder(df.sparkSession, kind)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def opened(address: str) -> tuple[fs.FileSystem, str]:
     """The file system of an address and the path in it; any store that Arrow knows will do."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", address))

@@ -62,6 +62,31 @@ def test_pipeline_drops_near_copies_from_a_similarity_of_80_percent(spark):
     assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
 
 
+def test_pipeline_judges_rows_without_an_id_and_repeated_ids(spark, tmp_path):
+    pick = random.Random(5)
+    clean = lambda: " ".join(f"{pick.choice('bcdfgklmp')}{pick.choice('aeiou')}{pick.randint(0, 9)}rn" for _ in range(40))
+    taught = [(i, clean() + " moron" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    spark.createDataFrame(taught, "doc_id long, text string, toxic int").drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    one, two, three = clean(), clean(), clean()
+    odd = [(None, one), (None, one), (None, two + " moron"), (900, two), (900, two), (900, three), (901, three), (902, None), (902, None), (None, "")]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in taught] + odd, "doc_id long, text string")
+    order = lambda rows: sorted(rows, key=repr)
+    found = lambda df: order((r.doc_id, r.text) for r in df.where("doc_id IS NULL OR doc_id >= 900").collect())
+    clean_docs = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert found(clean_docs) == order(x for x in odd if "moron" not in (x[1] or ""))
+    distinct = [(None, one), (900, two), (900, three), (902, None), (None, "")]
+    assert found(corpus_pipeline.drop_near_duplicates(spark, clean_docs, "")) == order(distinct)
+
+
+def test_pipeline_drops_poor_texts_without_an_id(spark, tmp_path):
+    texts = [(i, "### $$$ " * 30 if i % 2 else f"the story of day {i} and of what we did in town {i} " * 2, i % 2) for i in range(200)]
+    labels = spark.createDataFrame([(i, 1 - poor) for i, _, poor in texts], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, t) for i, t, _ in texts] + [(None, texts[0][1]), (None, texts[1][1])], "doc_id long, text string")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).where("doc_id IS NULL").collect()
+    assert [r.text for r in kept] == [texts[0][1]]
+
+
 def test_quality_scores_separate_held_out_labels(spark):
     folder = sf_dir("sf0.01")
     labels = jobs.read(spark, folder, "labels").select("doc_id", "quality")
