@@ -56,8 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
-    return pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"))
+    """The pieces of all documents with their token ids and their places in training sequences."""
+    return pack_documents(docs, jobs.tokenizer("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

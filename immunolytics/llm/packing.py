@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immunolytics.llm.storage import saved
+from immunolytics.llm.storage import saved, stored
 from immunolytics.llm.subwords import END, ID_BYTES, encoder
 from immunolytics.llm.word_hashes import slices
 
@@ -143,6 +143,13 @@ def pack(pieces: DataFrame, window: int = WINDOW, step: int = STEP) -> DataFrame
     return placed.withColumn("offset", offset).drop("_bin", "_salt", "_rank")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFrame:
-    """Every piece of every document with its sequence and offset; texts are encoded once."""
-    return pack(saved(cut_documents(docs, tokenizer_path, window)), window)
+def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its sequence and offset and, if asked for, its ids; texts are encoded once.
+
+    Ids join their pieces after packing, so that its sorts don't move them.
+    """
+    pieces = cut_documents(docs, tokenizer_path, window, with_ids)
+    if not with_ids:
+        return pack(saved(pieces), window)
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), window).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import corpus_pipeline
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from immunolytics.llm import jobs
 from immunolytics.llm.near_dedup import near_duplicates
 from immunolytics.llm.storage import new_folder
+from immunolytics.llm.subwords import END, SubwordEncoder
 from immunolytics.llm.toxicity import score_toxicity, train_toxicity
 from immunolytics.llm.warc import read_pages, write_pages
 from tests.conftest import sf_dir
@@ -135,6 +137,17 @@ def test_archives_round_trip_with_revisits(spark, pages):
     assert headers.count() == 2 and headers.where("payload IS NOT NULL").count() == 0
 
 
+def test_pipeline_stores_the_ids_of_packed_sequences(spark):
+    texts = [(1, "some words " * 3000), (2, "short"), (2, "other"), (None, "no id"), (3, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert all(len(p.ids) == 4 * p.length and zlib.crc32(p.ids) == p.ids_crc32 for p in pieces)
+    whole = [b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == 1)]
+    whole += [p.ids for p in pieces if p.doc_id != 1]
+    encoded = SubwordEncoder(jobs.tokenizer("byte_bpe_50k.json")).encode([t for _, t in texts])
+    assert sorted(whole) == sorted(ids + END for ids in encoded)
+
+
 def test_pipeline_packs_what_the_stages_keep(spark):
     folder = sf_dir("sf0.001")
     packed = corpus_pipeline.run(spark, folder)
