@@ -4,8 +4,8 @@ A text starts as single characters. The agenda holds every adjacent pair that
 the vocabulary knows as one piece, best score first, then leftmost; the best is
 merged and its new neighbours enter the agenda until none is left. No piece has
 a word mark after another character, so merges never cross into the next word,
-and each distinct word is merged once per Python worker. The first text of every Arrow
-slice is encoded by the sentencepiece library too, and a difference is an error.
+and each distinct word is merged once per Python worker. Every text is encoded
+by the sentencepiece library too, and a difference is an error.
 """
 
 from __future__ import annotations
@@ -105,8 +105,10 @@ def encode_and_decode(docs: DataFrame, model_path: str, with_text: bool = False)
             for part, _, _ in slices(batch, "text", 1 << 20):
                 texts = part.column("text").to_pylist()
                 encoded = encoder.encode(texts)
-                if encoder.model.encode(texts[0] or "", add_bos=True, add_eos=True) != np.frombuffer(encoded[0], "<u4").tolist():
-                    raise ValueError(f"encoding differs from the library's for doc_id {part.column('doc_id')[0]}")
+                expected = encoder.model.encode([t or "" for t in texts], add_bos=True, add_eos=True, num_threads=1)
+                for i, (ids, own) in enumerate(zip(expected, encoded, strict=True)):
+                    if np.array(ids, "<u4").tobytes() != own:
+                        raise ValueError(f"encoding differs from the library's for doc_id {part.column('doc_id')[i]}")
                 decoded = encoder.decode(encoded)
                 columns = [
                     part.column("doc_id"),

@@ -6,13 +6,16 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from immunolytics.llm import piece_codec
 from immunolytics.llm.fingerprints import compare_with_edits, within_radius
 from immunolytics.llm.packing import pack_documents, pack_histogram
 from immunolytics.llm.piece_codec import PieceEncoder, encode_and_decode
@@ -82,6 +85,17 @@ def test_piece_ids_equal_the_library_and_decode(docs):
         assert r.decoded == (r.text or "") and r.n_tokens == len(r.ids) // 4
 
 
+def test_a_wrong_encoding_of_any_text_is_an_error(spark, monkeypatch):
+    encoder = PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    encoder.encode(["one two"])
+    encoder.table["▁two"] = encoder.table["▁one"]
+    monkeypatch.setattr(piece_codec, "encoder_of", lambda path: encoder)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [7, 8, 9], "text": ["one", "two", "one"]})
+    frame = SimpleNamespace(select=lambda *_: frame, mapInArrow=lambda run, schema: list(run(iter([batch]))))
+    with pytest.raises(ValueError, match="doc_id 8"):
+        encode_and_decode(frame, "")
+
+
 def test_piece_counts_equal_greedy_matching(docs, none):
     vocabulary = {"▁a", "▁ab", "▁abcd", "b", "c", "cde", "d", "▁", "a"}
 
