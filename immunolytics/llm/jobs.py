@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunolytics.llm import packing, token_counts, token_files, warc
+from immunolytics.llm.collocations import collocations
 from immunolytics.llm.fingerprints import compare_with_edits
 from immunolytics.llm.near_dedup import near_duplicates
 from immunolytics.llm.piece_codec import encode_and_decode
@@ -15,6 +16,7 @@ from immunolytics.llm.quality_rules import apply_quality_rules
 from immunolytics.llm.rule_ensemble import RATIOS, fit_rule_ensemble, text_statistics
 from immunolytics.llm.storage import new_folder, saved
 from immunolytics.llm.toxicity import score_toxicity, train_toxicity
+from immunolytics.llm.vector_search import nearest_neighbours
 
 ACCEPTED_QUALITY = 0.3
 
@@ -102,3 +104,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to keyed files on shared storage and read them back."""
     files = token_files.write_token_files(read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
     return token_files.read_token_files(files)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most firmly joined phrases of each language."""
+    return collocations(read(spark, data_dir, "documents"))
