@@ -19,145 +19,203 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunolytics.llm.storage import saved
 
-PIECES, WORDS = re.compile(r"[.,;:!?\n-\r]"), re.compile(r"[^ \t]+")
-TABLE_BITS = 1 << 26
-MOST_ENTRIES, BURST = 1_000_000, 20_000
+TOKENS = re.compile(r"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
+ENDS = frozenset(".,;:!?\n\v\f\r")
+TABLE_BITS, SPREAD = 1 << 26, 1_000_003
+LONGEST, ID_BITS = 4, 21
+WORD, REST = (1 << ID_BITS) - 1, (1 << (LONGEST - 1) * ID_BITS) - 1
+SECOND, THIRD = 2 * ID_BITS, ID_BITS
+MOST_ENTRIES, BURST, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 1_000_000, 20_000, 1_000_000, 1 << 22
+
+
+class WordIds(dict):
+    """A number for each word from 1 on, in order of appearance. Marks that end a piece are 0."""
+
+    def __init__(self):
+        self.words = [""]
+
+    def __missing__(self, word: str) -> int:
+        self[word] = n = 0 if word[0] in ENDS else len(self.words)
+        if n:
+            self.words.append(word)
+        return n
 
 
 class Container(dict):
-    """A leaf: the rest of each phrase and its count."""
+    """A leaf of the trie: what follows, three word numbers in one, and how often."""
 
 
 class PhraseTrie:
-    """Counts of phrases, written with single spaces."""
+    """Counts phrases of up to four word numbers, each given as its first word and the others packed into one number."""
 
     def __init__(self, burst: int = BURST):
         self.root, self.size, self.burst = {}, 0, burst
 
-    def add(self, phrase: str, times: int = 1) -> None:
-        node = self.root
-        while True:
-            word, _, phrase = phrase.partition(" ")
-            child = node.get(word)
+    def add(self, firsts: np.ndarray, rests: np.ndarray) -> None:
+        """Count phrases; equal ones go in together, and those with the same first word one after the other."""
+        order = np.lexsort((rests, firsts))
+        firsts, rests = firsts[order], rests[order]
+        other = np.r_[True, firsts[1:] != firsts[:-1]][: len(firsts)]
+        starts = np.flatnonzero(other | np.r_[True, rests[1:] != rests[:-1]][: len(rests)])
+        times = np.diff(np.r_[starts, len(firsts)]).tolist()
+        bounds = np.r_[np.flatnonzero(other[starts]), len(starts)].tolist()
+        firsts, rests = firsts[starts], rests[starts].tolist()
+        for word, a, b in zip(firsts[bounds[:-1]].tolist(), bounds, bounds[1:]):
+            child = self.root.get(word)
             if child is None:
-                child = node[word] = Container()
-            if type(child) is Container:
-                break
-            node = child
-        before = child.get(phrase, 0)
-        child[phrase] = before + times
-        if not before:
-            self.size += 1
-            if len(child) > self.burst and " " in phrase:
-                node[word] = self.divided(child)
+                child = self.root[word] = Container(zip(rests[a:b], times[a:b]))
+                self.size += b - a
+            else:
+                for rest, n in zip(rests[a:b], times[a:b]):
+                    self.put(self.root, word, rest, n)
+            if child.__class__ is Container and len(child) > self.burst and rests[b - 1] & (1 << SECOND) - 1:
+                self.root[word] = self.divided(child)
+
+    def put(self, node: dict, word: int, rest: int, n: int) -> None:
+        """Add to the count of one phrase below a node."""
+        child = node.get(word)
+        while child.__class__ is dict:
+            node, word, rest = child, rest >> SECOND, rest << ID_BITS & REST
+            child = node.get(word)
+        if child is None:
+            child = node[word] = Container()
+        before = child.get(rest, 0)
+        child[rest] = before + n
+        self.size += not before
 
     @staticmethod
     def divided(container: Container) -> dict:
         """A trie node with a container for each next word."""
-        node = {}
+        node: dict = {}
         for rest, n in container.items():
-            word, _, rest = rest.partition(" ")
-            node.setdefault(word, Container())[rest] = n
+            node.setdefault(rest >> SECOND, Container())[rest << ID_BITS & REST] = n
         return node
 
-    def paths(self, node: dict, before: str = "") -> Iterator[tuple[str, int]]:
-        """All phrases below a node in order, subtree by subtree."""
-        for word in sorted(node):
-            child, path = node[word], f"{before}{word} "
-            if type(child) is Container:
-                for rest in sorted(child):
-                    yield (path + rest).rstrip(" "), child[rest]
+    def leaves(self, node: dict, depth: int = 0, path: int = 0) -> Iterator[tuple[int, int, Container]]:
+        """Each container, with the number of nodes below the root and the words that lead to it."""
+        for word, child in node.items():
+            if child.__class__ is dict:
+                yield from self.leaves(child, depth + 1, (path | word) << ID_BITS)
             else:
-                yield from self.paths(child, path)
-
-    def spill(self, shortest: int) -> Iterator[tuple[str, int]]:
-        """Each phrase of at least ``shortest`` words with its count, also as the beginning of longer ones; leaves the trie empty."""
-        open_words: list[str] = []
-        sums: list[int] = []
-        for path, n in self.paths(self.root):
-            words = path.split(" ")
-            same = 0
-            while same < min(len(words), len(open_words)) and words[same] == open_words[same]:
-                same += 1
-            for k in range(len(open_words), max(same, shortest - 1), -1):
-                yield " ".join(open_words[:k]), sums[k - 1]
-            sums = [s + n for s in sums[:same]] + [n] * (len(words) - same)
-            open_words = words
-        for k in range(len(open_words), shortest - 1, -1):
-            yield " ".join(open_words[:k]), sums[k - 1]
+                yield depth, path | word, child
+
+    def spill(self, shortest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A run in order for each length from ``shortest`` on: phrases, a column for each word, and their counts.
+
+        A phrase that begins longer ones counts with them. The trie is empty afterwards.
+        """
+        depths, paths, sizes, rests, counts = [], [], [], [], []
+        for depth, path, child in self.leaves(self.root):
+            depths.append(depth)
+            paths.append(path)
+            sizes.append(len(child))
+            rests += child
+            counts += child.values()
         self.root, self.size = {}, 0
-
-
-def pieces_of(text: str | None) -> Iterator[list[str]]:
-    """The words of each piece between punctuation marks or line ends, A to Z in lower case."""
-    for piece in PIECES.split((text or "").encode().lower().decode()):
-        if words := WORDS.findall(piece):
-            yield words
-
-
-def short_phrases(lang: str, words: list[str], table: bytes | None) -> Iterator[str]:
-    """Each word with the next one, and the last word alone."""
-    yield from map(" ".join, zip(words, words[1:]))
-    yield words[-1]
-
-
-def long_phrases(lang: str, words: list[str], table: bytes) -> Iterator[str]:
-    """From each word on the longest phrase of three or four words whose pairs may all be frequent."""
-    if len(words) < 3:
-        return
-    start, linked = zlib.crc32(f"{lang} ".encode()), []
-    for pair in map(" ".join, zip(words, words[1:])):
-        at = zlib.crc32(pair.encode(), start) % TABLE_BITS
-        linked.append(table[at >> 3] >> (at & 7) & 1)
-    for i in range(len(linked) - 1):
-        if linked[i] and linked[i + 1]:
-            yield " ".join(words[i : i + 4 if linked[i + 2 : i + 3] == [1] else i + 3])
-
-
-def count_phrases(docs: DataFrame, phrases_of, shortest: int, table=None) -> DataFrame:
-    """``lang``, ``phrase`` and its count ``f`` over all texts."""
+        depth, path = (np.repeat(np.array(x, np.int64), sizes) for x in (depths, paths))
+        rest, counts = np.array(rests, np.int64), np.array(counts, np.int64)
+        words = [
+            np.where(k <= depth, path >> np.maximum(depth - k, 0) * ID_BITS, rest >> np.clip(LONGEST - 1 - k + depth, 0, 2) * ID_BITS) & WORD
+            for k in range(LONGEST)
+        ]
+        order = np.lexsort(words[::-1])
+        words, counts = [w[order] for w in words], counts[order]
+        new = np.arange(len(counts)) == 0
+        for k, word in enumerate(words):
+            new[1:] |= word[1:] != word[:-1]
+            starts = np.flatnonzero(new)
+            if k + 1 >= shortest and len(starts):
+                whole = word[starts] > 0
+                yield np.stack([w[starts[whole]] for w in words[: k + 1]]), np.add.reduceat(counts, starts)[whole]
+
+
+class PhraseCounter:
+    """Counts the phrases of one language within a task, the longer ones if there is a table of frequent pairs."""
+
+    def __init__(self, lang: str, table: np.ndarray | None):
+        self.lang, self.table, self.texts, self.waiting = lang, table, [], 0
+        self.start()
+
+    def start(self) -> None:
+        self.ids, self.trie, self.checksums = WordIds(), PhraseTrie(), np.zeros(1, np.int64)
+
+    def add(self, text: str) -> Iterator[pa.RecordBatch]:
+        """Take in a text; texts are counted together once there are enough."""
+        self.texts.append(text)
+        self.waiting += len(text)
+        if self.waiting > CHARACTERS_AT_ONCE:
+            yield from self.count()
+
+    def count(self, last: bool = False) -> Iterator[pa.RecordBatch]:
+        """Count the waiting texts. The trie leaves when it is full or this is the ``last`` call."""
+        tokens = [token for text in self.texts for token in (*TOKENS.findall(text.encode().lower().decode()), ".")]
+        self.texts, self.waiting = [], 0
+        for at in range(0, len(tokens), TOKENS_AT_ONCE):
+            part = tokens[at : at + TOKENS_AT_ONCE + LONGEST - 1]
+            ids = np.array([*map(self.ids.__getitem__, part), 0, 0, 0], np.int64)
+            self.trie.add(*(self.pairs(ids) if self.table is None else self.longer(ids)))
+            if self.trie.size > MOST_ENTRIES or len(self.ids.words) + TOKENS_AT_ONCE > WORD:
+                yield from self.runs()
+        if last:
+            yield from self.runs()
+
+    def pairs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word with the next one of its piece, if there is one."""
+        at = np.flatnonzero(ids[:TOKENS_AT_ONCE])
+        return ids[at], ids[at + 1] << SECOND
+
+    def longer(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each word on three or four words, as far as all pairs of neighbours may be frequent."""
+        new = self.ids.words[len(self.checksums) :]
+        self.checksums = np.r_[self.checksums, np.array([zlib.crc32(w.encode()) for w in new], np.int64)]
+        sums = self.checksums[ids]
+        bit = (zlib.crc32(self.lang.encode()) + SPREAD * sums[:-1] + sums[1:]) % TABLE_BITS
+        linked = (ids[:-1] > 0) & (ids[1:] > 0) & (self.table[bit >> 3] >> (bit & 7) & 1 > 0)
+        at = np.flatnonzero(linked[:-2] & linked[1:-1])
+        at = at[at < TOKENS_AT_ONCE]
+        return ids[at], ids[at + 1] << SECOND | ids[at + 2] << THIRD | np.where(linked[at + 2], ids[at + 3], 0)
+
+    def runs(self) -> Iterator[pa.RecordBatch]:
+        words = pa.array(self.ids.words)
+        for phrases, counts in self.trie.spill(1 if self.table is None else 3):
+            joined = pc.binary_join_element_wise(*(words.take(pa.array(w)) for w in phrases), " ")
+            yield pa.RecordBatch.from_arrays([pa.array([self.lang]).take(pa.array(np.zeros(len(counts), np.int64))), joined, pa.array(counts)], ["lang", "phrase", "f"])
+        self.start()
+
+
+def count_phrases(docs: DataFrame, table=None) -> DataFrame:
+    """``lang``, ``phrase`` and its count ``f`` over all texts: words and pairs, or with a broadcast ``table`` phrases of three and four words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, PhraseTrie] = {}
-        bits = table.value if table else None
+        counters: dict[str, PhraseCounter] = {}
+        bits = np.frombuffer(table.value, np.uint8) if table else None
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                trie = tries.setdefault(lang, PhraseTrie())
-                for words in pieces_of(text.as_py()):
-                    for phrase in phrases_of(lang, words, bits):
-                        trie.add(phrase)
-                    if trie.size > MOST_ENTRIES:
-                        yield from runs(lang, trie)
-                if sum(t.size for t in tries.values()) > MOST_ENTRIES:
-                    largest = max(tries, key=lambda x: tries[x].size)
-                    yield from runs(largest, tries.pop(largest))
-        for lang, trie in tries.items():
-            yield from runs(lang, trie)
-
-    def runs(lang: str, trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
-        phrases, counts = [], []
-        for phrase, n in trie.spill(shortest):
-            phrases.append(phrase)
-            counts.append(n)
-            if len(phrases) == 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(counts)], ["lang", "phrase", "f"])
-                phrases, counts = [], []
-        if phrases:
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(counts)], ["lang", "phrase", "f"])
+                if lang not in counters:
+                    counters[lang] = PhraseCounter(lang, bits)
+                yield from counters[lang].add(text.as_py() or "")
+            while sum(c.trie.size + len(c.ids) for c in counters.values()) > 2 * MOST_ENTRIES:
+                largest = max(counters, key=lambda x: counters[x].trie.size + len(counters[x].ids))
+                yield from counters.pop(largest).count(last=True)
+        for counter in counters.values():
+            yield from counter.count(last=True)
 
     return docs.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def bit_table(phrases: DataFrame) -> bytearray:
-    """A table of 8 MB, however many ``phrases`` there are, with a bit set at the checksum of each."""
-    at = F.crc32(F.concat_ws(" ", "lang", "phrase")) % TABLE_BITS
-    part = phrases.select((at / 32768).cast("long").alias("part"), (at % 32768).alias("bit"))
+def bit_table(pairs: DataFrame) -> bytearray:
+    """A table of 8 MB, however many ``pairs`` there are, with a bit set for each pair."""
+    first, second = (F.crc32(F.split_part("phrase", F.lit(" "), F.lit(k))) for k in (1, 2))
+    at = (F.crc32("lang") + SPREAD * first + second) % TABLE_BITS
+    part = pairs.select((at / 32768).cast("long").alias("part"), (at % 32768).alias("bit"))
     table = bytearray(TABLE_BITS // 8)
     for row in part.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         table[row.part * 4096 : row.part * 4096 + 4096] = row.bits
@@ -168,12 +226,12 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     """All phrases of up to four words that occur ``least`` times (``lang``, ``phrase``, ``f``, ``size``), and all words ``n`` per ``lang``."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     size = F.size(F.split("phrase", " "))
-    short = count_phrases(texts, short_phrases, 1).withColumn("size", size)
+    short = count_phrases(texts).withColumn("size", size)
     kept = saved(short.groupBy("lang", F.when(F.col("f") >= least, F.col("phrase")).alias("phrase"), "size").agg(F.sum("f").alias("f")))
     totals = kept.where("size = 1").groupBy("lang").agg(F.sum("f").alias("n"))
     short = kept.where("phrase IS NOT NULL")
     table = docs.sparkSession.sparkContext.broadcast(bit_table(short.where("size = 2")))
-    long = count_phrases(texts, long_phrases, 3, table).where(F.col("f") >= least).withColumn("size", size)
+    long = count_phrases(texts, table).where(F.col("f") >= least).withColumn("size", size)
     return saved(short.select("lang", "phrase", "f", "size").unionByName(long)), totals
 
 

@@ -108,9 +108,10 @@ def test_collocations_match_brute_force(spark):
 
 @pytest.mark.parametrize("burst", [2, 1000])
 def test_trie_counts_beginnings_too(burst):
-    phrases = [" ".join(PICK.choice("abc") for _ in range(PICK.randint(1, 4))) for _ in range(500)]
+    phrases = [tuple(PICK.randint(1, 3) for _ in range(PICK.randint(1, 4))) for _ in range(500)]
     trie = PhraseTrie(burst)
-    for phrase in phrases:
-        trie.add(phrase)
-    expected = Counter(phrase[: 2 * k - 1] for phrase in phrases for k in range(2, len(phrase.split()) + 1))
-    assert dict(trie.spill(2)) == expected and not trie.root
+    packed = np.array([[*p, 0, 0, 0][:4] for p in phrases])
+    trie.add(packed[:, 0], packed[:, 1] << 42 | packed[:, 2] << 21 | packed[:, 3])
+    expected = Counter(phrase[:k] for phrase in phrases for k in range(2, len(phrase) + 1))
+    runs = [(p, n) for phrases, counts in trie.spill(2) for p, n in zip(zip(*phrases.tolist(), strict=True), counts.tolist(), strict=True)]
+    assert dict(runs) == expected and len(runs) == len(expected) and not trie.root
