@@ -202,7 +202,7 @@ def count_phrases(docs: DataFrame, table=None) -> DataFrame:
                 if lang not in counters:
                     counters[lang] = PhraseCounter(lang, bits)
                 yield from counters[lang].add(text.as_py() or "")
-            while sum(c.trie.size + len(c.ids) for c in counters.values()) > 2 * MOST_ENTRIES:
+            while sum(c.trie.size + len(c.ids) for c in counters.values()) > MOST_ENTRIES:
                 largest = max(counters, key=lambda x: counters[x].trie.size + len(counters[x].ids))
                 yield from counters.pop(largest).count(last=True)
         for counter in counters.values():

@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from immunolytics.llm.storage import saved
 LETTERS = "A-Za-zÀ-ÿ"
 RUN = re.compile(f"[{LETTERS}]+")
 PREFIX, PIVOTS, SHORTEST = 3, 2, 4
-MOST_COUNTS, BATCH_ROWS = 300_000, 100_000
+MOST_COUNTS, WORDS_AT_ONCE = 200_000, 1_000
 
 
 def lowered(text: str) -> str:
@@ -140,13 +141,14 @@ def keyed(words: DataFrame, keys_of, order: dict[str, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True):
-                last = "%019d%s" % prefix_of(word, order)[1]
-                rows += [(k, last, word, n) for k in keys_of(word, order)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["key", "last", "word", "n"]) if rows else pa.RecordBatch.from_pylist([], schema)
+            for at in range(0, len(batch), WORDS_AT_ONCE):
+                part = batch.slice(at, WORDS_AT_ONCE)
+                keys = [list(keys_of(word, order)) for word in part.column("word").to_pylist()]
+                last = pa.array(["%019d%s" % prefix_of(word, order)[1] for word in part.column("word").to_pylist()])
+                of = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+                columns = [pa.array([k for own in keys for k in own], pa.int64()), last.take(of), part.column("word").take(of), part.column("n").take(of)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "last", "word", "n"])
 
-    schema = pa.schema({"key": pa.int64(), "last": pa.string(), "word": pa.string(), "n": pa.int64()})
     return words.mapInArrow(run, "key long, last string, word string, n long")
 
 
