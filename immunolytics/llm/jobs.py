@@ -57,6 +57,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, *also: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int"))
 
 
+def good_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> DataFrame:
+    """The documents that the quality classifier accepts, with all their columns.
+
+    The model learns from at most ``max_rows`` labelled documents outside the
+    held-out fifth, chosen by a hash of their id. Documents are then scored and
+    filtered as they are read, without a copy or a join.
+    """
+    marks = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("_quality"))
+    chosen = marks.orderBy(F.xxhash64("doc_id"), "_quality").limit(max_rows)
+    taught = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    model = fit_rule_ensemble(saved(text_statistics(taught).select(*RATIOS, "_quality")), "_quality")
+    own = {c: f"_own_{c}" for c in docs.columns}
+    scored = text_statistics(docs.withColumnsRenamed(own).withColumn("text", F.col(own["text"])))
+    # explode() keeps the optimizer from moving the condition below the statistics, which would then be worked out for each rule
+    judged = scored.select(*own.values(), F.explode(F.array(model.score())).alias("_score")).where(F.col("_score") >= ACCEPTED_QUALITY)
+    return judged.select(*(F.col(new).alias(c) for c, new in own.items()))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its quality score from 0 to 1."""
     return score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

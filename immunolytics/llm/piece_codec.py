@@ -4,7 +4,8 @@ A text starts as single characters. The agenda holds every adjacent pair that
 the vocabulary knows as one piece, best score first, then leftmost; the best is
 merged and its new neighbours enter the agenda until none is left. No piece has
 a word mark after another character, so merges never cross into the next word,
-and each distinct word is merged once per Python worker. Every text is encoded
+nor between letters and punctuation that no piece joins. Each distinct part is
+merged once per Python worker. Every text is encoded
 by the sentencepiece library too, and a difference is an error.
 """
 
@@ -12,9 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,24 @@ from sentencepiece import SentencePieceProcessor
 from immunolytics.llm.word_hashes import slices
 
 MARK = "▁"
-WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+
+
+def splitter(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text before word marks, and between marks of punctuation and all else if no piece has both.
+
+    No merge crosses such a cut. Characters that aren't letters are set apart as far
+    as they stand in pieces with each other and with word marks only.
+    """
+    beside: dict[str, set[str]] = {chr(c): set() for c in range(128)}
+    for piece in pieces:
+        for a, b in zip(piece, piece[1:]):
+            beside.setdefault(a, set()).add(b)
+            beside.setdefault(b, set()).add(a)
+    apart = {c for c in beside if not c.isalpha() and c != MARK}
+    while mixed := {c for c in apart if beside[c] - apart - {MARK}}:
+        apart -= mixed
+    marks = re.escape("".join(sorted(apart)))
+    return re.compile(f"{MARK}*(?:[{marks}]+|[^{marks}{MARK}]+)|{MARK}+")
 
 
 class PieceEncoder:
@@ -39,47 +58,49 @@ class PieceEncoder:
                 self.pieces[self.model.id_to_piece(i)] = (-self.model.get_score(i), i)
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.whole = any(MARK in p.lstrip(MARK) for p in self.pieces)
+        self.words = splitter(self.pieces)
+        scores = {score: k for k, score in enumerate(sorted({score for score, _ in self.pieces.values()}), 1)}
+        self.rank = {p: scores[score] for p, (score, _) in self.pieces.items()}
         self.table: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.table_size = table_size
 
     def merge(self, word: str) -> list[str]:
-        """The pieces of a word."""
-        pieces, parts, n = self.pieces, list(word), len(word)
+        """The pieces of a word. The agenda holds a pair's rank by score and its place in one number."""
+        rank, parts, n = self.rank, list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(pieces[p][0], i, p) for i in range(n - 1) if (p := word[i : i + 2]) in pieces]
+        agenda = [r << 32 | i for i in range(n - 1) if (r := rank.get(word[i : i + 2]))]
         heapify(agenda)
         while agenda:
-            _, left, piece = heappop(agenda)
-            right = after[left] if parts[left] else n
-            if right == n or parts[left] + parts[right] != piece:
+            best = heappop(agenda)
+            left = best & 0xFFFFFFFF
+            if not parts[left] or (right := after[left]) == n or rank.get(piece := parts[left] + parts[right]) != best >> 32:
                 continue
             parts[left], parts[right] = piece, ""
             after[left] = end = after[right]
             if end < n:
                 before[end] = left
-                if (p := piece + parts[end]) in pieces:
-                    heappush(agenda, (pieces[p][0], left, p))
-            if (start := before[left]) >= 0 and (p := parts[start] + piece) in pieces:
-                heappush(agenda, (pieces[p][0], start, p))
+                if r := rank.get(piece + parts[end]):
+                    heappush(agenda, r << 32 | left)
+            if (start := before[left]) >= 0 and (r := rank.get(parts[start] + piece)):
+                heappush(agenda, r << 32 | start)
         return [p for p in parts if p]
 
-    def ids(self, word: str) -> list[int]:
+    def ids(self, word: str) -> bytes:
         """The ids of a word; characters outside the vocabulary become their UTF-8 bytes."""
-        if word in self.pieces and len(word) == 1:
-            return [self.pieces[word][1]]
         found = []
-        for p in self.merge(word):
+        for p in self.merge(word) if len(word) > 1 else word:
             found += [self.pieces[p][1]] if p in self.pieces else [self.bytes[b] for b in p.encode()]
-        return found
+        return pack(f"<{len(found)}I", *found)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, with the begin and the end id; NULL counts as empty."""
         normal = [self.model.normalize(t or "") for t in texts]
-        words = [[t] if self.whole else WORDS.findall(t) for t in normal]
-        if len(self.table) > self.table_size:
-            self.table = {}
+        words = [[t] if self.whole else self.words.findall(t) for t in normal]
+        if len(self.table) > self.table_size // 2:  # words that don't return leave with the older half
+            self.table, self.older = {}, self.table
         for word in set().union(*words).difference(self.table):
-            self.table[word] = np.array(self.ids(word), "<u4").tobytes()
+            self.table[word] = self.older.get(word) or self.ids(word)
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
         return [b"".join([begin, *map(self.table.__getitem__, w), end]) for w in words]
 

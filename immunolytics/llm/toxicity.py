@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immunolytics.llm.storage import saved
@@ -134,3 +134,17 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scored = texts.mapInArrow(score, ", ".join(["doc_id long", *(f"{n} double" for n in names)]))
     return scored.withColumn("is_toxic", F.col(f"p_{TOXIC}") >= threshold)
+
+
+def is_toxic(text: Column, chain: Chain, threshold: float = 0.5) -> Column:
+    """Whether a text counts as toxic, as a column to filter by."""
+    known = frozenset(chain.stems)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        judged = [pa.array([], pa.bool_())]
+        for part, _, _ in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+            found = [stems_of(t) & known for t in part.column("text").to_pylist()]
+            judged.append(pa.array(chain.predict(marks(found, chain.stems))[:, -1] >= threshold))
+        return pa.concat_arrays(judged)
+
+    return F.arrow_udf(judge, "boolean")(text.cast("string"))
