@@ -14,7 +14,7 @@ from immunolytics.llm import jobs
 from immunolytics.llm.near_dedup import near_duplicates
 from immunolytics.llm.packing import pack_documents
 from immunolytics.llm.storage import new_folder, stored
-from immunolytics.llm.toxicity import score_toxicity, train_toxicity
+from immunolytics.llm.toxicity import is_toxic, train_toxicity
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -29,16 +29,12 @@ def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
-    rows = numbered(docs)
-    return only(rows, jobs.score_quality(rows, jobs.read(spark, data_dir, "labels"), "_row").where("predicted = 1"))
+    return jobs.good_quality(docs, jobs.read(spark, data_dir, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that count as toxic."""
-    chain = train_toxicity(docs, jobs.read(spark, data_dir, "labels"))
-    rows = numbered(docs)
-    scored = score_toxicity(rows.select(F.col("_row").alias("doc_id"), "text"), chain)
-    return only(rows, scored.where("NOT is_toxic").withColumnRenamed("doc_id", "_row"))
+    return docs.where(~is_toxic(F.col("text"), train_toxicity(docs, jobs.read(spark, data_dir, "labels"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
