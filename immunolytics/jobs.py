@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, outcomes, planning, profile, quarantine, releases
+from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, named_analyses, outcomes, planning, profile, quarantine, releases
 from immunolytics.plans.curated import NUMBERED, curated, without_id
 from immunolytics.sources import staging
 from immunolytics.sources.raw import read_extract, read_raw, table_path
 from immunolytics.sources.warehouse import publish, saved_table, write_version
 
-FACTS, ROLLUPS, RELEASES, ACCEPTED = (f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted"))
+FACTS, ROLLUPS, RELEASES, ACCEPTED, ANALYSES = (
+    f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted", "analyses")
+)
 
 
 def clean_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +169,11 @@ def load_star_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.load_star_with_quarantine(cur.star, cur.cleaned, ACCEPTED)
 
 
+def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyses under lasting catalog names, with the size of each result as another session sees it."""
+    return named_analyses.publish_analyses(curated(spark, data_dir).star, ANALYSES)
+
+
 coverage_trend = _analysis(explore.coverage_trend)
 global_association_series = _analysis(explore.global_association_series)
 global_association_corr = _analysis(explore.global_association_corr)

@@ -1,15 +1,15 @@
-"""Curated layer: cleaned extracts (numbered) and dimensions, materialised once per input snapshot.
+"""Curated layer: cleaned extracts (numbered) and dimensions, materialised once per state of their sources.
 
 Every analysis needs the same cleaned rows. Rather than re-deriving them in
-each query plan, the first job over a snapshot of the raw extracts writes the
-cleaned tables (with their dense file-order ids) and the four dimensions as
-Parquet under the cluster's shared checkpoint folder; later jobs read them.
-
-The snapshot is identified by a fingerprint of the source files' paths,
-sizes and modification times, computed as a Spark aggregate over the file
-listing, so new or changed extracts get a fresh build. Each build writes to
-its own folder and a manifest naming it is written last, so a reader never
-sees a half-written build, and files on shared storage survive lost executors.
+each query plan, the first job over an extract writes its cleaned table (with
+dense file-order ids) as Parquet under the cluster's shared checkpoint folder;
+later jobs read it. The four dimensions are kept in the same way.
+
+Each result has a key of its own: a fingerprint of the source files' paths, sizes
+and modification times, taken from one listing by Spark, and of the code that
+cleans. So a changed extract is cleaned again and the others are not. Each build
+writes to its own folder and a manifest naming it is written last, so a reader
+never sees a half-written build, and files on shared storage survive lost executors.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from immunolytics.operators.concurrent import run_all
 from immunolytics.operators.keys import add_dense_id
-from immunolytics.plans.cleaning import Cleaned, clean_all, cleaned_columns
+from immunolytics.plans import cleaning
+from immunolytics.plans.cleaning import Cleaned, cleaned_columns
 from immunolytics.plans.star import Star, build_code_dim, build_dim_country, build_dim_disease
 from immunolytics.schemas import RAW_TABLES, STAR_COLUMNS
 from immunolytics.session import checkpoint_dir
-from immunolytics.sources.raw import read_raw, table_path
+from immunolytics.sources.raw import read_extract, table_path
 from immunolytics.sources.warehouse import write_table
 
 # Cleaned extract -> (fact table, id column, partition column of its layout).
@@ -41,7 +43,13 @@ NUMBERED = {
     "schedule": ("fact_vaccine_schedule", "schedule_id", None),
 }
 SOURCE = dict(zip(NUMBERED, RAW_TABLES))
-DIMENSIONS = ("dim_country", "dim_antigen", "dim_disease", "dim_vaccine")
+CLEANERS = {
+    "coverage": cleaning.clean_coverage,
+    "incidence": cleaning.clean_incidence,
+    "cases": cleaning.clean_reported_cases,
+    "introduction": cleaning.clean_vaccine_introduction,
+    "schedule": cleaning.clean_vaccine_schedule,
+}
 WHOLE = {"target_number", "doses", "cases"}
 
 
@@ -54,10 +62,11 @@ class Curated:
 
 
 def _code_digest() -> str:
-    """Digest of this package's source, so a change to the cleaning code starts a fresh build."""
+    """Digest of the code that shapes the curated tables, so a change to it starts a fresh build."""
     root = pathlib.Path(__file__).resolve().parent.parent
+    parts = ("functions/*.py", "operators/*.py", "sources/*.py", "schemas.py", "plans/cleaning.py", "plans/star.py", "plans/curated.py")
     h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted(f for part in parts for f in root.glob(part)):
         h.update(f.relative_to(root).as_posix().encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:12]
@@ -66,21 +75,37 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
-def snapshot_key(spark: SparkSession, data_dir: str) -> str:
-    """Fingerprint of the raw extract files (paths, sizes, modification times) and of the cleaning code."""
+def digest(*parts: str) -> str:
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+
+
+def snapshot_keys(spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, str]:
+    """Per extract: a fingerprint of its files (paths, sizes, modification times) and of the cleaning code."""
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load([table_path(data_dir, t) for t in RAW_TABLES])
-        .select("path", "length", "modificationTime")
+        .load([table_path(data_dir, t) for t in tables])
+        .select(F.regexp_extract("path", f"/({'|'.join(tables)})[.]parquet", 1).alias("table"), "path", "length", "modificationTime")
     )
-    row = listing.agg(
+    rows = listing.groupBy("table").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("length").alias("bytes"),
         F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
-    ).first()
-    text = f"{data_dir}|{row['n']}|{row['bytes']}|{row['h']}|{CODE_DIGEST}"
-    return hashlib.sha1(text.encode()).hexdigest()[:20]
+    ).collect()
+    return {r["table"]: digest(data_dir, str(r["n"]), str(r["bytes"]), str(r["h"]), CODE_DIGEST) for r in rows}
+
+
+def kept(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame], layout_by: str | None = None) -> DataFrame:
+    """The table that ``build`` gives, written once per ``key`` and read from then on."""
+    root = f"{checkpoint_dir(spark)}/immunolytics_curated/{name}/{key}"
+    try:
+        folder = spark.read.parquet(f"{root}/manifest").first()["build"]
+    except AnalysisException:
+        folder = uuid.uuid4().hex
+        write_table(build(), f"{root}/{folder}", layout_by)
+        manifest = spark.createDataFrame([(folder,)], "build string")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{root}/manifest")
+    return spark.read.parquet(f"{root}/{folder}")
 
 
 def _facts(numbered: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -93,63 +118,50 @@ def _facts(numbered: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def _numbered(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {
-        name: spark.read.parquet(f"{folder}/{name}").select(id_col, *cleaned_columns(SOURCE[name]))
-        for name, (_, id_col, _) in NUMBERED.items()
-    }
+def numbered_extract(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """One cleaned extract with its dense ids."""
+    _, id_col, part = NUMBERED[name]
+    table = SOURCE[name]
 
+    def build() -> DataFrame:
+        return add_dense_id(CLEANERS[name](read_extract(spark, table_path(data_dir, table), table, spread_rows=True)), id_col)
 
-def _build(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Clean and number each extract once, then derive the dimensions from the written tables."""
-    cleaned = clean_all(read_raw(spark, data_dir, spread_rows=True))
-    run_all(
-        (lambda n=name, i=id_col, p=part: write_table(add_dense_id(getattr(cleaned, n), i), f"{folder}/{n}", p))
-        for name, (fact, id_col, part) in NUMBERED.items()
-    )
-    written = Cleaned(**_numbered(spark, folder))
-    dims = {
-        "dim_country": build_dim_country(written),
-        "dim_antigen": build_code_dim(written.coverage, "antigen_code", "antigen_description"),
-        "dim_disease": build_dim_disease(written),
-        "dim_vaccine": build_code_dim(written.schedule, "vaccine_code", "vaccine_description"),
-    }
-    run_all((lambda n=name, df=df: write_table(df, f"{folder}/{n}")) for name, df in dims.items())
+    return kept(spark, name, key, build, part).select(id_col, *cleaned_columns(table))
 
 
-def _read(spark: SparkSession, folder: str) -> Curated:
-    numbered = _numbered(spark, folder)
-    dims = {d: spark.read.parquet(f"{folder}/{d}").select(*(c for c, _, _ in STAR_COLUMNS[d])) for d in DIMENSIONS}
-    return Curated(cleaned=Cleaned(**numbered), star=Star(**dims, **_facts(numbered)))
+def dimension_builds(cleaned: Cleaned) -> dict[str, tuple[tuple[str, ...], Callable[[], DataFrame]]]:
+    """Per dimension the cleaned extracts that it comes from, and how."""
+    return {
+        "dim_country": (tuple(NUMBERED), lambda: build_dim_country(cleaned)),
+        "dim_antigen": (("coverage",), lambda: build_code_dim(cleaned.coverage, "antigen_code", "antigen_description")),
+        "dim_disease": (("incidence", "cases"), lambda: build_dim_disease(cleaned)),
+        "dim_vaccine": (("schedule",), lambda: build_code_dim(cleaned.schedule, "vaccine_code", "vaccine_description")),
+    }
 
 
 _OPENED: dict[tuple[str, str], Curated] = {}
 
 
 def curated(spark: SparkSession, data_dir: str) -> Curated:
-    """The curated layer for the current snapshot of ``data_dir``, built on first use.
+    """The curated layer for the current extracts of ``data_dir``; only what has changed is built.
 
-    The snapshot fingerprint is checked on every call; frames already opened
-    for that snapshot in this application are reused, so their file listings
-    are not repeated.
+    The fingerprints are checked on every call; frames already opened for them
+    in this application are reused, so their file listings are not repeated.
     """
-    root = f"{checkpoint_dir(spark)}/immunolytics_curated/{snapshot_key(spark, data_dir)}"
-    opened = _OPENED.get((spark.sparkContext.applicationId, root))
-    if opened is not None:
-        return opened
-    try:
-        build = spark.read.parquet(f"{root}/manifest").first()["build"]
-    except AnalysisException:
-        build = None
-    if build is None:
-        build = uuid.uuid4().hex
-        _build(spark, data_dir, f"{root}/{build}")
-        spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").parquet(
-            f"{root}/manifest"
-        )
-    out = _read(spark, f"{root}/{build}")
-    _OPENED[(spark.sparkContext.applicationId, root)] = out
-    return out
+    keys = snapshot_keys(spark, data_dir)
+    opened = (spark.sparkContext.applicationId, digest(checkpoint_dir(spark), *keys.values()))
+    if opened in _OPENED:
+        return _OPENED[opened]
+    extracts = run_all((lambda n=name: numbered_extract(spark, data_dir, n, keys[SOURCE[n]])) for name in NUMBERED)
+    numbered = dict(zip(NUMBERED, extracts))
+    cleaned = Cleaned(**numbered)
+    dims = dimension_builds(cleaned)
+    tables = run_all(
+        (lambda n=name, s=sources, b=build: kept(spark, n, digest(*(keys[SOURCE[x]] for x in s)), b)) for name, (sources, build) in dims.items()
+    )
+    star = {d: df.select(*(c for c, _, _ in STAR_COLUMNS[d])) for d, df in zip(dims, tables)}
+    _OPENED[opened] = Curated(cleaned=cleaned, star=Star(**star, **_facts(numbered)))
+    return _OPENED[opened]
 
 
 def without_id(df: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Warehouse writes: fact layout for country-year joins and code filters, and publishing.
 
-A load writes every table of a new version under its own folder first; the
-catalog is switched to the new folders only after all of them are written,
-so readers never see a mix of old and new tables from a failed load.
+Every load writes its tables into folders of their own, ``<table>/version=<name>``.
+One small file then says which version of each table counts. The catalog names are
+views that look it up, all in the same place, so a query sees the tables of one
+load and never a mix, whatever is being published meanwhile. No name ever changes
+or goes missing, and sessions that were open before see the new rows too.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunolytics.operators.concurrent import run_all
 from immunolytics.session import warehouse_dir
 
+POINTER = "published"
+
 # Item column by which each fact is laid out: its rows are sorted by item, then
 # country and year, so that Parquet statistics serve item filters and
 # country-year lookups. The item stays a column of the files: folder names
@@ -43,27 +48,41 @@ def write_table(df: DataFrame, path: str, layout_by: str | None = None) -> None:
 
 
 def write_version(spark: SparkSession, database: str, tables: dict[str, DataFrame], root: str | None = None) -> dict[str, str]:
-    """Write a new version of some tables to a folder of its own; returns each table's location for ``publish``."""
-    base = f"{root or warehouse_dir(spark)}/{database}_versions/{uuid.uuid4().hex}"
-    run_all((lambda n=name, df=df: write_table(df, f"{base}/{n}", FACT_LAYOUT.get(n))) for name, df in tables.items())
-    return {name: f"{base}/{name}" for name in tables}
+    """Write a new version of some tables to folders of their own; returns each table's location for ``publish``."""
+    base, version = f"{root or warehouse_dir(spark)}/{database}_tables", f"v{uuid.uuid4().hex}"
+    locations = {name: f"{base}/{name}/version={version}" for name in tables}
+    run_all((lambda n=name, df=df: write_table(df, locations[n], FACT_LAYOUT.get(n))) for name, df in tables.items())
+    return locations
+
+
+def published_versions(spark: SparkSession, base: str) -> tuple[int, dict[str, str]]:
+    """The number of the last publication under ``base`` and the version of each table that it named."""
+    try:
+        row = spark.read.parquet(f"{base}/{POINTER}").agg(F.max_by(F.struct("number", "versions"), "number")).first()[0]
+    except AnalysisException:  # nothing is published yet
+        return 0, {}
+    return row["number"], row["versions"]
 
 
 def publish(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
-    """Point the catalog tables of ``database`` at freshly written folders.
+    """Make freshly written tables the current ones of ``database``, all at once.
 
-    A table that exists with the same columns is switched in one step, so its
-    readers see the old or the new rows and never a missing table.
+    The step that counts is one file appearing. Tables that ``locations`` doesn't
+    name keep their version. Loads of one database must not run side by side.
     """
+    base = next(iter(locations.values())).rsplit("/", 2)[0]
+    number, versions = published_versions(spark, base)
+    versions = versions | {name: path.rpartition("=")[2] for name, path in locations.items()}
+    pointer = spark.createDataFrame([(number + 1, versions)], "number long, versions map<string, string>")
+    pointer.coalesce(1).write.mode("append").parquet(f"{base}/{POINTER}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    current = f"(SELECT max_by(versions, number) FROM parquet.`{base}/{POINTER}`)"
     for name, path in locations.items():
-        table = f"{database}.{name}"
-        schema = spark.read.parquet(path).schema
-        if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+        columns = ", ".join(f"`{c}`" for c in spark.read.parquet(path).columns)
+        lookup = f"SELECT {columns} FROM parquet.`{base}/{name}` WHERE version = {current}['{name}']"
+        if spark.catalog.tableExists(f"{database}.{name}") and spark.catalog.getTable(f"{database}.{name}").tableType != "VIEW":
+            spark.sql(f"DROP TABLE {database}.{name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {lookup}")
 
 
 def saved_table(df: DataFrame, database: str, name: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_valid_star_is_published_and_rerun_identical(spark):
     before = sorted(map(tuple, star.fact_coverage.collect()))
     build_star_schema(spark, raw, database="t_valid")
     assert sorted(map(tuple, read_star(spark, "t_valid").fact_coverage.collect())) == before
-    assert spark.sql("SELECT * FROM regional_coverage").count() >= 1
+    assert spark.newSession().sql("SELECT * FROM t_valid.regional_coverage").count() >= 1
 
 
 def test_invalid_star_keeps_previous_tables(spark):
