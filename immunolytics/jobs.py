@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, named_analyses, outcomes, planning, profile, quarantine, releases
+from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, named_analyses, outcomes, planning, profile, quarantine, refresh, releases
 from immunolytics.plans.curated import NUMBERED, curated, without_id
 from immunolytics.sources import staging
 from immunolytics.sources.raw import read_extract, read_raw, table_path
 from immunolytics.sources.warehouse import publish, saved_table, write_version
 
-FACTS, ROLLUPS, RELEASES, ACCEPTED, ANALYSES = (
-    f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted", "analyses")
+FACTS, ROLLUPS, RELEASES, ACCEPTED, ANALYSES, REFRESHED = (
+    f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted", "analyses", "refreshed")
 )
 
 
@@ -153,7 +153,12 @@ def merge_coverage_release(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = releases.merge_coverage_release(
         curated(spark, data_dir).cleaned.coverage, cleaning.clean_coverage(release, keep_copies=True)
     )
-    return saved_table(merged, RELEASES, "fact_coverage")
+    return saved_table(merged.drop("coverage_category_description"), RELEASES, "fact_coverage")
+
+
+def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema brought up to date from the later releases, redoing only what has changed."""
+    return refresh.refresh_star_schema(spark, data_dir, REFRESHED)
 
 
 def denominator_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,12 +210,8 @@ regions_vs_target = _analysis(measures.regions_vs_target)
 country_dropoff = _analysis(measures.country_dropoff)
 above_median_despite_coverage = _analysis(measures.above_median_despite_coverage)
 coverage_forecast_2030 = _analysis(measures.coverage_forecast)
-
-
-def schedule_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule detail page for the first scheduled country (smallest code), all vaccines."""
-    star = curated(spark, data_dir).star
-    return measures.schedule_detail(star, measures.first_scheduled_country(star))
+schedule_detail = _analysis(measures.schedule_detail)
+dashboard_cards = _analysis(measures.dashboard_cards)
 
 
 def _profile(fn):

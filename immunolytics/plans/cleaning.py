@@ -123,9 +123,9 @@ def clean_coverage(raw: DataFrame, keep_copies: bool = False) -> DataFrame:
     return _clean_country_year(raw, "coverage_data", keep_copies)
 
 
-def clean_incidence(raw: DataFrame) -> DataFrame:
-    """Cleaned incidence-rate rows; rates keep their own denominator, never clipped."""
-    return _clean_country_year(raw, "incidence_rate_data")
+def clean_incidence(raw: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """Cleaned incidence-rate rows; rates keep their own denominator, never clipped. ``keep_copies`` as for coverage."""
+    return _clean_country_year(raw, "incidence_rate_data", keep_copies)
 
 
 def clean_reported_cases(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ costs one shuffle rather than one per measure plus joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,22 +31,41 @@ class Slicers:
     antigens: Sequence[str] | None = None
     diseases: Sequence[str] | None = None
     countries: Sequence[str] | None = None
+    vaccines: Sequence[str] | None = None
+    methods: Sequence[str] | None = None
 
-    def apply(self, df: DataFrame, item_col: str | None = None) -> DataFrame:
+    def apply(self, df: DataFrame) -> DataFrame:
         """Filter a fact already joined to the country dimension."""
+        return self.of_fact(df if self.regions is None else df.filter(F.col("who_region").isin(*self.regions)))
+
+    def of_fact(self, df: DataFrame) -> DataFrame:
+        """Filter rows by those slicers whose column they have."""
         for col, values in (
             ("year", self.years),
-            ("who_region", self.regions),
             ("country_code", self.countries),
+            ("antigen_code", self.antigens),
+            ("disease_code", self.diseases),
+            ("vaccine_code", self.vaccines),
+            ("coverage_category", self.methods),
         ):
-            if values is not None:
+            if values is not None and col in df.columns:
                 df = df.filter(F.col(col).isin(*values))
-        if item_col == "antigen_code" and self.antigens is not None:
-            df = df.filter(F.col(item_col).isin(*self.antigens))
-        if item_col == "disease_code" and self.diseases is not None:
-            df = df.filter(F.col(item_col).isin(*self.diseases))
         return df
 
+    def slice(self, star: Star) -> Star:
+        """The star as every dashboard page sees it: all facts filtered, by region through the country dimension.
+
+        Any dataset of the dashboard takes all slicers in this way, without a
+        parameter of its own. Dimensions stay whole, so names are never lost. What a
+        dataset compares countries with, such as a yearly median, is then that of
+        the slice; filter the result instead to compare with all.
+        """
+        facts = {name: self.of_fact(df) for name, df in star.tables().items() if name.startswith("fact_")}
+        if self.regions is not None:
+            chosen = star.dim_country.filter(F.col("who_region").isin(*self.regions)).select("country_code")
+            facts = {name: df.join(chosen, "country_code", "left_semi").select(df.columns) for name, df in facts.items()}
+        return replace(star, **facts, coverage_periods=None, case_periods=None)
+
 
 NO_SLICERS = Slicers()
 
@@ -104,7 +123,7 @@ def dropoff_pp(first: str = "DTPCV1", last: str = "DTPCV3") -> Column:
 def coverage_measures(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Per (year, region): mean WUENIC coverage, countries with any WUENIC value under 80,
     ADMIN doses and targets and their ratio (a fraction, never clipped)."""
-    rows = slicers.apply(with_country(star.fact_coverage, star.dim_country, ("who_region",)), "antigen_code")
+    rows = slicers.apply(with_country(star.fact_coverage, star.dim_country, ("who_region",)))
     rows = rows.filter(F.col("year").isNotNull() & F.col("coverage_category").isin("WUENIC", "ADMIN"))
     is_w = F.col("coverage_category") == "WUENIC"
     is_a = F.col("coverage_category") == "ADMIN"
@@ -125,7 +144,7 @@ def disease_measures(star: Star, slicers: Slicers = NO_SLICERS) -> DataFrame:
     rates = star.fact_incidence.select(
         *CY, "disease_code", F.lit(None).cast("long").alias("cases"), "incidence_rate", F.lit(False).alias("_c")
     )
-    rows = slicers.apply(with_country(cases.unionByName(rates), star.dim_country, ("who_region",)), "disease_code")
+    rows = slicers.apply(with_country(cases.unionByName(rates), star.dim_country, ("who_region",)))
     rows = rows.filter(F.col("year").isNotNull())
     return rows.groupBy("year", "who_region", "disease_code").agg(
         total_cases(F.col("_c")).alias("total_cases"),
@@ -222,18 +241,11 @@ def country_dropoff(
     return out.orderBy(F.desc("dropoff_pp"))
 
 
-def first_scheduled_country(star: Star) -> Column:
-    """The smallest country code that has schedule rows and a dimension row (a default page selection)."""
-    known = star.fact_vaccine_schedule.join(star.dim_country.select("country_code"), "country_code", "left_semi")
-    return known.select(F.min("country_code")).scalar()
-
-
-def schedule_detail(star: Star, country: str | Column, vaccine: str | None = None) -> DataFrame:
-    """Schedule rounds, target group and age for one country (and optionally one vaccine)."""
-    c = country if isinstance(country, Column) else F.lit(country)
-    rows = star.fact_vaccine_schedule.filter(F.col("country_code") == c)
-    if vaccine is not None:
-        rows = rows.filter(F.col("vaccine_code") == vaccine)
+def schedule_detail(star: Star, country: str | None = None, vaccine: str | None = None) -> DataFrame:
+    """Schedule rounds, target group and age: the whole schedule, or that of one country or vaccine."""
+    rows = star.fact_vaccine_schedule
+    for column, value in (("country_code", country), ("vaccine_code", vaccine)):
+        rows = rows if value is None else rows.filter(F.col(column) == value)
     rows = with_country(rows, star.dim_country, ("country_name",)).join(star.dim_vaccine, "vaccine_code")
     return rows.select(
         "schedule_id", "country_code", "country_name", "vaccine_code", "vaccine_description", "year",
@@ -241,6 +253,44 @@ def schedule_detail(star: Star, country: str | Column, vaccine: str | None = Non
     )
 
 
+def dashboard_cards(star: Star, antigen: str = "DTPCV3", disease: str = "PERTUSSIS") -> DataFrame:
+    """The cards of all pages for each WUENIC year and each region, and for all countries where ``who_region`` is NULL.
+
+    Each fact is read once: a row counts for its region and for all countries, and
+    distinct countries are counted as such. Cards without matching rows are 0 for
+    counts and NULL for other values.
+    """
+    def chosen(df: DataFrame) -> DataFrame:
+        """Each row under its region, if it has one, and under the choice of all."""
+        choices = F.array_compact(F.array(F.when(F.col("who_region").isNotNull(), F.struct("who_region")), F.struct(F.lit(None).cast("string").alias("who_region"))))
+        return df.where("year IS NOT NULL").withColumn("_choice", F.explode(choices)).withColumn("who_region", F.col("_choice.who_region"))
+
+    is_w, is_a = (F.col("coverage_category") == c for c in ("WUENIC", "ADMIN"))
+    targeted = is_a & (F.col("antigen_code") == antigen) & (F.col("target_number") > 0)
+    region = star.dim_country.select("country_code", "who_region")
+    covered = chosen(star.fact_coverage.where(is_w | targeted).join(region, "country_code")).groupBy("year", "who_region").agg(
+        avg_coverage(is_w).alias("avg_coverage"),
+        countries_below(80, is_w).alias("countries_below_80"),
+        (100.0 * share_of_target(targeted)).alias("pct_target"),
+    )
+    cases = chosen(star.fact_reported_cases.join(region, "country_code")).groupBy("year", "who_region").agg(total_cases().alias("total_cases"))
+    high = chosen(above_median_despite_coverage(star, antigen, disease)).groupBy("year", "who_region").agg(
+        F.count_distinct("country_code").alias("high_incidence_countries")
+    )
+    years = wuenic(star.fact_coverage).join(region, "country_code", "left_semi").where("year IS NOT NULL").select("year").distinct()
+    regions = region.select(F.array_append(F.collect_set("who_region"), F.lit(None).cast("string"))).scalar()
+    out = years.select("year", F.explode(regions).alias("who_region"))
+    previous = covered.select((F.col("year") + 1).alias("year"), "who_region", F.col("avg_coverage").alias("_before"))
+    for part in (covered, previous, cases, high):
+        renamed = part.withColumnsRenamed({"year": "_year", "who_region": "_region"})
+        out = out.join(renamed, (F.col("year") == F.col("_year")) & F.col("who_region").eqNullSafe(F.col("_region")), "left").drop("_year", "_region")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return out.select(
+        "year", "who_region", "avg_coverage", (F.col("avg_coverage") - F.col("_before")).alias("yoy_change"), "total_cases",
+        zero("countries_below_80"), "pct_target", zero("high_incidence_countries"),
+    )
+
+
 def above_median_despite_coverage(
     star: Star, antigen: str = "DTPCV3", disease: str = "PERTUSSIS", threshold: float = 90
 ) -> DataFrame:

@@ -98,9 +98,40 @@ SELECT s.schedule_id, s.country_code, c.country_name, s.vaccine_code, v.vaccine_
 FROM fact_vaccine_schedule s
 JOIN dim_country c ON c.country_code = s.country_code
 JOIN dim_vaccine v ON v.vaccine_code = s.vaccine_code
-WHERE s.country_code = (
-  SELECT MIN(country_code) FROM fact_vaccine_schedule
-  WHERE country_code IN (SELECT country_code FROM dim_country))
+""")
+
+DASHBOARD_CARDS_SQL = star_query("""
+, known AS (SELECT f.*, who_region FROM fact_coverage f JOIN dim_country USING (country_code) WHERE year IS NOT NULL),
+choices AS (
+  SELECT year, who_region, false AS everyone FROM (SELECT DISTINCT year FROM known WHERE coverage_category = 'WUENIC'),
+         (SELECT DISTINCT who_region FROM dim_country WHERE who_region IS NOT NULL)
+  UNION ALL SELECT DISTINCT year, NULL, true FROM known WHERE coverage_category = 'WUENIC'),
+estimates AS (
+  SELECT c.year, c.who_region, AVG(coverage) AS avg_coverage, COUNT(DISTINCT CASE WHEN coverage < 80 THEN country_code END) AS low
+  FROM choices c JOIN known k ON k.year = c.year AND k.coverage_category = 'WUENIC' AND (c.everyone OR k.who_region = c.who_region) GROUP BY ALL),
+reached AS (
+  SELECT c.year, c.who_region, 100.0 * SUM(doses) / SUM(target_number) AS pct
+  FROM choices c JOIN known k ON k.year = c.year AND k.coverage_category = 'ADMIN' AND (c.everyone OR k.who_region = c.who_region)
+  WHERE antigen_code = 'DTPCV3' AND target_number > 0 GROUP BY ALL),
+reported AS (
+  SELECT c.year, c.who_region, SUM(cases) AS cases
+  FROM choices c JOIN fact_reported_cases r ON r.year = c.year JOIN dim_country d USING (country_code)
+  WHERE c.everyone OR d.who_region = c.who_region GROUP BY ALL),
+pertussis AS (
+  SELECT *, MEDIAN(incidence_rate) OVER (PARTITION BY year) AS middle FROM fact_incidence WHERE disease_code = 'PERTUSSIS' AND year IS NOT NULL),
+ill AS (
+  SELECT c.year, c.who_region, COUNT(DISTINCT k.country_code) AS high
+  FROM choices c JOIN known k ON k.year = c.year AND k.coverage_category = 'WUENIC' AND (c.everyone OR k.who_region = c.who_region)
+  JOIN pertussis p ON p.year = k.year AND p.country_code = k.country_code
+  WHERE k.antigen_code = 'DTPCV3' AND k.coverage >= 90 AND p.incidence_rate > p.middle GROUP BY ALL)
+SELECT c.year, c.who_region, e.avg_coverage, e.avg_coverage - b.avg_coverage AS yoy_change, r.cases AS total_cases,
+       COALESCE(e.low, 0) AS countries_below_80, t.pct AS pct_target, COALESCE(i.high, 0) AS high_incidence_countries
+FROM choices c
+LEFT JOIN estimates e ON e.year = c.year AND e.who_region IS NOT DISTINCT FROM c.who_region
+LEFT JOIN estimates b ON b.year = c.year - 1 AND b.who_region IS NOT DISTINCT FROM c.who_region
+LEFT JOIN reported r ON r.year = c.year AND r.who_region IS NOT DISTINCT FROM c.who_region
+LEFT JOIN reached t ON t.year = c.year AND t.who_region IS NOT DISTINCT FROM c.who_region
+LEFT JOIN ill i ON i.year = c.year AND i.who_region IS NOT DISTINCT FROM c.who_region
 """)
 
 ABOVE_MEDIAN_DESPITE_COVERAGE_SQL = star_query("""

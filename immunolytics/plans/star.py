@@ -10,6 +10,7 @@ skip the numbering shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ from immunolytics.plans.cleaning import Cleaned
 from immunolytics.schemas import FILE_ORDER, SRC_FILE, SRC_ROW, STAR_COLUMNS
 
 
+def first_values(sources: list[DataFrame], code: str, value: str) -> DataFrame:
+    """The first ``value`` of each ``code``, source by source, each in file order."""
+    rows = [_ranked(df, i, [code, value]) for i, df in enumerate(sources)]
+    return first_per_key(reduce(DataFrame.unionByName, rows), [code], [value], _first_order())
+
+
 def _ranked(df: DataFrame, priority: int, cols: list[str]) -> DataFrame:
     return df.select(*cols, F.lit(priority).alias("_priority"), *FILE_ORDER)
 
@@ -40,14 +47,18 @@ def build_dim_country(c: Cleaned) -> DataFrame:
         _ranked(c.cases, 2, cols)
     )
     countries = first_per_key(names, ["country_code"], ["country_name"], _first_order())
+    return countries.join(first_regions(c), on="country_code", how="left").select("country_code", "country_name", "who_region")
+
+
+def first_regions(c: Cleaned) -> DataFrame:
+    """The region of each country code: that of its first introduction row, else of its first schedule row."""
     rcols = ["country_code", "who_region"]
-    regions = first_per_key(
+    return first_per_key(
         _ranked(c.introduction, 0, rcols).unionByName(_ranked(c.schedule, 1, rcols)),
         ["country_code"],
         ["who_region"],
         _first_order(),
     )
-    return countries.join(regions, on="country_code", how="left").select("country_code", "country_name", "who_region")
 
 
 def build_code_dim(df: DataFrame, code: str, description: str) -> DataFrame:

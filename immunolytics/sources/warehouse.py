@@ -55,6 +55,16 @@ def write_version(spark: SparkSession, database: str, tables: dict[str, DataFram
     return locations
 
 
+def write_changed(spark: SparkSession, database: str, tables: dict[str, tuple[str, DataFrame]]) -> dict[str, str]:
+    """Write those tables whose key isn't that of the published version; returns the locations of all for ``publish``."""
+    base = f"{warehouse_dir(spark)}/{database}_tables"
+    current = published_versions(spark, base)[1]
+    locations = {name: f"{base}/{name}/version=k{key}" for name, (key, _) in tables.items()}
+    changed = {name: df for name, (key, df) in tables.items() if current.get(name) != f"k{key}"}
+    run_all((lambda n=name, df=df: write_table(df, locations[n], FACT_LAYOUT.get(n))) for name, df in changed.items())
+    return locations
+
+
 def published_versions(spark: SparkSession, base: str) -> tuple[int, dict[str, str]]:
     """The number of the last publication under ``base`` and the version of each table that it named."""
     try:
