@@ -56,7 +56,8 @@ class PieceEncoder:
         for i in range(self.model.get_piece_size()):
             if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i)):
                 self.pieces[self.model.id_to_piece(i)] = (-self.model.get_score(i), i)
-        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.packed = {p: pack("<I", i) for p, (_, i) in self.pieces.items()}
+        self.bytes = [pack("<I", self.model.piece_to_id(f"<0x{b:02X}>")) for b in range(256)]
         self.whole = any(MARK in p.lstrip(MARK) for p in self.pieces)
         self.words = splitter(self.pieces)
         scores = {score: k for k, score in enumerate(sorted({score for score, _ in self.pieces.values()}), 1)}
@@ -66,32 +67,41 @@ class PieceEncoder:
         self.table_size = table_size
 
     def merge(self, word: str) -> list[str]:
-        """The pieces of a word. The agenda holds a pair's rank by score and its place in one number."""
-        rank, parts, n = self.rank, list(word), len(word)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [r << 32 | i for i in range(n - 1) if (r := rank.get(word[i : i + 2]))]
+        """The pieces of a word.
+
+        A symbol is known by its first place, and ``after`` has the place of the next
+        one. The agenda holds a pair's rank by score, its place and its length in one
+        number; a pair whose symbols have changed no longer has that length.
+        """
+        rank, n = self.rank.get, len(word)
+        after, before = [*range(1, n + 1), 0], list(range(-1, n - 1))
+        bits = n.bit_length()
+        mask = (1 << bits) - 1
+        agenda = [(r << bits | i) << bits | 2 for i in range(n - 1) if (r := rank(word[i : i + 2]))]
         heapify(agenda)
         while agenda:
             best = heappop(agenda)
-            left = best & 0xFFFFFFFF
-            if not parts[left] or (right := after[left]) == n or rank.get(piece := parts[left] + parts[right]) != best >> 32:
+            left = best >> bits & mask
+            end, right = left + (best & mask), after[left]
+            if after[right] != end:
                 continue
-            parts[left], parts[right] = piece, ""
-            after[left] = end = after[right]
+            after[left], after[right] = end, n
             if end < n:
                 before[end] = left
-                if r := rank.get(piece + parts[end]):
-                    heappush(agenda, r << 32 | left)
-            if (start := before[left]) >= 0 and (r := rank.get(parts[start] + piece)):
-                heappush(agenda, r << 32 | start)
-        return [p for p in parts if p]
+                if r := rank(word[left : after[end]]):
+                    heappush(agenda, (r << bits | left) << bits | after[end] - left)
+            if (start := before[left]) >= 0 and (r := rank(word[start:end])):
+                heappush(agenda, (r << bits | start) << bits | end - start)
+        pieces, at = [], 0
+        while at < n:
+            pieces.append(word[at : after[at]])
+            at = after[at]
+        return pieces
 
     def ids(self, word: str) -> bytes:
         """The ids of a word; characters outside the vocabulary become their UTF-8 bytes."""
-        found = []
-        for p in self.merge(word) if len(word) > 1 else word:
-            found += [self.pieces[p][1]] if p in self.pieces else [self.bytes[b] for b in p.encode()]
-        return pack(f"<{len(found)}I", *found)
+        pieces = self.merge(word) if len(word) > 1 else [word]
+        return b"".join([self.packed.get(p) or b"".join([self.bytes[b] for b in p.encode()]) for p in pieces])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, with the begin and the end id; NULL counts as empty."""
