@@ -4,6 +4,7 @@ Words repeat, and a byte-pair tokenizer treats every run "white space, then
 other characters" on its own: no token and no merge crosses from a word into
 the white space after it. So a text's ids are those of its runs in order. They
 are looked up in a table of bounded size that lives as long as its Python worker.
+Texts that hold a special token go to the library whole, which gives it its own id.
 New runs that are one word of Latin letters go straight to the tokenizer's
 model, spelled as its first steps would spell them; the others take all steps.
 """
@@ -39,11 +40,13 @@ def packed(ids: list[int]) -> bytes:
 
 
 class SubwordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the library does with ``add_special_tokens=False``."""
 
     def __init__(self, path: str, table_size: int = 600_000):
+        self.path, self.library = path, None
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.table: dict[str, bytes] = {}
         self.table_size = table_size
         self.marks: dict[str, bytes] = {}
@@ -79,6 +82,10 @@ class SubwordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL counts as empty."""
+        if special := {i for i, t in enumerate(texts) if t and any(s in t for s in self.special)}:
+            self.library = self.library or Tokenizer.from_file(self.path)
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in special]))
+            return [packed(self.library.encode(t, add_special_tokens=False).ids) if i in special else next(others) for i, t in enumerate(texts)]
         runs = [runs_of(t or "") for t in texts]
         new = list(set().union(*runs).difference(self.table))
         if len(self.table) + len(new) > self.table_size:

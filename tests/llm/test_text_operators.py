@@ -71,8 +71,8 @@ def test_rules_keep_prose_and_refuse_symbols(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_subword_ids_equal_the_library(name):
     library = Tokenizer.from_file(tokenizer(name))
-    library.encode_special_tokens = True
-    texts = noise(3000)
+    special = [t.content for t in library.get_added_tokens_decoder().values()]
+    texts = noise(3000) + [f"end{a}{t}{b}Start {t}" for t in special for a in ("", " ", "\n") for b in ("", "  ")] + special
     expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
     assert SubwordEncoder(tokenizer(name), table_size=500).encode(texts) == expected
 
