@@ -134,17 +134,6 @@ LEFT JOIN reached t ON t.year = c.year AND t.who_region IS NOT DISTINCT FROM c.w
 LEFT JOIN ill i ON i.year = c.year AND i.who_region IS NOT DISTINCT FROM c.who_region
 """)
 
-ABOVE_MEDIAN_DESPITE_COVERAGE_SQL = star_query("""
-SELECT w.country_code, c.country_name, c.who_region, w.year, w.coverage, fi.incidence_rate, m.median_incidence
-FROM wuenic w
-JOIN fact_incidence fi ON fi.country_code = w.country_code AND fi.year = w.year
-JOIN (SELECT year, median(incidence_rate) AS median_incidence FROM fact_incidence
-      WHERE disease_code = 'PERTUSSIS' AND incidence_rate IS NOT NULL GROUP BY year) m ON m.year = w.year
-JOIN dim_country c ON c.country_code = w.country_code
-WHERE w.antigen_code = 'DTPCV3' AND w.coverage >= 90 AND fi.disease_code = 'PERTUSSIS'
-  AND fi.incidence_rate > m.median_incidence
-""")
-
 COVERAGE_FORECAST_2030_SQL = star_query("""
 SELECT country_code, antigen_code, n_years, slope, intercept, p AS predicted_2030, p >= 95 AS meets_target FROM (
   SELECT *, CASE WHEN intercept + slope * 2030 < 0 THEN 0.0 WHEN intercept + slope * 2030 > 100 THEN 100.0

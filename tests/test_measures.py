@@ -20,7 +20,6 @@ CASES = {
     "country_dropoff": q.COUNTRY_DROPOFF_SQL,
     "schedule_detail": q.SCHEDULE_DETAIL_SQL,
     "dashboard_cards": q.DASHBOARD_CARDS_SQL,
-    "above_median_despite_coverage": q.ABOVE_MEDIAN_DESPITE_COVERAGE_SQL,
     "coverage_forecast_2030": q.COVERAGE_FORECAST_2030_SQL,
 }
 
