@@ -12,14 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immunolytics.plans import analyses, cleaning, constraints, explore, load, measures, named_analyses, outcomes, planning, profile, quarantine, refresh, releases
-from immunolytics.plans.curated import NUMBERED, curated, without_id
+from immunolytics.plans import (
+    analyses, cleaning, code_recovery, constraints, explore, load, measures, named_analyses, outcomes, planning, profile, quarantine, refresh,
+    releases, tracking,
+)
+from immunolytics.plans.curated import NUMBERED, curated, kept, snapshot_keys, without_id
+from immunolytics.schemas import RAW_TABLES
 from immunolytics.sources import staging
 from immunolytics.sources.raw import read_extract, read_raw, table_path
 from immunolytics.sources.warehouse import publish, saved_table, write_version
 
-FACTS, ROLLUPS, RELEASES, ACCEPTED, ANALYSES, REFRESHED = (
-    f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted", "analyses", "refreshed")
+FACTS, ROLLUPS, RELEASES, ACCEPTED, ANALYSES, REFRESHED, RECOVERED = (
+    f"immunolytics_{x}" for x in ("facts", "rollups", "releases", "accepted", "analyses", "refreshed", "recovered")
 )
 
 
@@ -140,6 +144,10 @@ dashboard_coverage_cube = _analysis(planning.dashboard_coverage_cube)
 dose_demand_forecast = _analysis(planning.dose_demand_forecast)
 within_country_association = _analysis(planning.within_country_association)
 
+forecast_accuracy = _analysis(tracking.forecast_accuracy)
+disease_free_periods = _analysis(tracking.disease_free_periods)
+schedule_patterns = _analysis(tracking.schedule_patterns)
+
 
 def rollup_case_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplied regional and global case totals against the countries' own reports."""
@@ -156,6 +164,31 @@ def merge_coverage_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_table(merged.drop("coverage_category_description"), RELEASES, "fact_coverage")
 
 
+def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each coverage value across the extract and the later release, written as a catalog table."""
+    raw = [read_extract(spark, table_path(data_dir, t), "coverage_data") for t in ("coverage_data", "coverage_release_data")]
+    history = releases.coverage_history([cleaning.clean_coverage(df, keep_copies=True) for df in raw])
+    return saved_table(history, RELEASES, "coverage_history")
+
+
+def recover_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows without a country code and the code that their name gives; the five cleaned tables are written with it filled in.
+
+    The tables are published together, beside the codes of each name.
+    """
+    keys = snapshot_keys(spark, data_dir)
+    raw, cleaned = read_raw(spark, data_dir, spread_rows=True), curated(spark, data_dir).cleaned
+    tables = dict(zip(RAW_TABLES, (
+        *map(without_id, (cleaned.coverage, cleaned.incidence, cleaned.cases)),
+        kept(spark, "all_introduction", keys["vaccine_introduction_data"], lambda: cleaning.clean_vaccine_introduction(raw.introduction, keep_uncoded=True)),
+        kept(spark, "all_schedule", keys["vaccine_schedule_data"], lambda: cleaning.clean_vaccine_schedule(raw.schedule, keep_uncoded=True)),
+    )))
+    locations = write_version(spark, RECOVERED, {"codes_by_name": code_recovery.codes_by_name(tables)})
+    names = spark.read.parquet(locations["codes_by_name"])
+    publish(spark, RECOVERED, locations | write_version(spark, RECOVERED, {t: code_recovery.filled(df, names) for t, df in tables.items()}))
+    return code_recovery.rows_without_code(tables, names)
+
+
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema brought up to date from the later releases, redoing only what has changed."""
     return refresh.refresh_star_schema(spark, data_dir, REFRESHED)

@@ -133,21 +133,25 @@ def clean_reported_cases(raw: DataFrame) -> DataFrame:
     return _clean_country_year(raw, "reported_cases_data")
 
 
-def coded_rows(raw: DataFrame) -> DataFrame:
-    """Introduction or schedule rows without the footer and with a (raw) country code."""
-    return drop_footer(raw, "ISO_3_CODE").filter(F.col("ISO_3_CODE").isNotNull())
+def coded_rows(raw: DataFrame, keep_uncoded: bool = False) -> DataFrame:
+    """Introduction or schedule rows without the footer and with a (raw) country code, unless ``keep_uncoded``."""
+    rows = drop_footer(raw, "ISO_3_CODE")
+    return rows if keep_uncoded else rows.filter(F.col("ISO_3_CODE").isNotNull())
 
 
-def clean_vaccine_introduction(raw: DataFrame) -> DataFrame:
-    """Cleaned yearly introduction status rows; INTRO normalised to 'Yes', 'No' or NULL."""
-    df = normalize_text_columns(with_year(coded_rows(raw)))
+def clean_vaccine_introduction(raw: DataFrame, keep_uncoded: bool = False) -> DataFrame:
+    """Cleaned yearly introduction status rows; INTRO normalised to 'Yes', 'No' or NULL.
+
+    ``keep_uncoded`` leaves rows without a country code in, for jobs that recover it.
+    """
+    df = normalize_text_columns(with_year(coded_rows(raw, keep_uncoded)))
     df = df.withColumn("INTRO", title_domain(F.col("INTRO")))
     return _conform(drop_exact_duplicates(df, file_ranks(raw)), "vaccine_introduction_data")
 
 
-def clean_vaccine_schedule(raw: DataFrame) -> DataFrame:
-    """Cleaned schedule rows; blank target group and age marked 'NOT_SPECIFIED', comments kept."""
-    df = normalize_text_columns(with_year(coded_rows(raw)))
+def clean_vaccine_schedule(raw: DataFrame, keep_uncoded: bool = False) -> DataFrame:
+    """Cleaned schedule rows; blank target group and age marked 'NOT_SPECIFIED', comments kept. ``keep_uncoded`` as above."""
+    df = normalize_text_columns(with_year(coded_rows(raw, keep_uncoded)))
     df = df.fillna(NOT_SPECIFIED, subset=["TARGETPOP", "AGEADMINISTERED"])
     return _conform(drop_exact_duplicates(df, file_ranks(raw)), "vaccine_schedule_data")
 
