@@ -166,7 +166,7 @@ def merge_coverage_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each coverage value across the extract and the later release, written as a catalog table."""
-    raw = [read_extract(spark, table_path(data_dir, t), "coverage_data") for t in ("coverage_data", "coverage_release_data")]
+    raw = [read_extract(spark, table_path(data_dir, t), "coverage_data", spread_rows=True) for t in ("coverage_data", "coverage_release_data")]
     history = releases.coverage_history([cleaning.clean_coverage(df, keep_copies=True) for df in raw])
     return saved_table(history, RELEASES, "coverage_history")
 

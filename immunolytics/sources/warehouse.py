@@ -1,6 +1,6 @@
 """Warehouse writes: fact layout for country-year joins and code filters, and publishing.
 
-Every load writes its tables into folders of their own, ``<table>/version=<name>``.
+Every load writes its tables into folders of their own, ``<table>/load_version=<name>``.
 One small file then says which version of each table counts. The catalog names are
 views that look it up, all in the same place, so a query sees the tables of one
 load and never a mix, whatever is being published meanwhile. No name ever changes
@@ -50,7 +50,7 @@ def write_table(df: DataFrame, path: str, layout_by: str | None = None) -> None:
 def write_version(spark: SparkSession, database: str, tables: dict[str, DataFrame], root: str | None = None) -> dict[str, str]:
     """Write a new version of some tables to folders of their own; returns each table's location for ``publish``."""
     base, version = f"{root or warehouse_dir(spark)}/{database}_tables", f"v{uuid.uuid4().hex}"
-    locations = {name: f"{base}/{name}/version={version}" for name in tables}
+    locations = {name: f"{base}/{name}/load_version={version}" for name in tables}
     run_all((lambda n=name, df=df: write_table(df, locations[n], FACT_LAYOUT.get(n))) for name, df in tables.items())
     return locations
 
@@ -59,7 +59,7 @@ def write_changed(spark: SparkSession, database: str, tables: dict[str, tuple[st
     """Write those tables whose key isn't that of the published version; returns the locations of all for ``publish``."""
     base = f"{warehouse_dir(spark)}/{database}_tables"
     current = published_versions(spark, base)[1]
-    locations = {name: f"{base}/{name}/version=k{key}" for name, (key, _) in tables.items()}
+    locations = {name: f"{base}/{name}/load_version=k{key}" for name, (key, _) in tables.items()}
     changed = {name: df for name, (key, df) in tables.items() if current.get(name) != f"k{key}"}
     run_all((lambda n=name, df=df: write_table(df, locations[n], FACT_LAYOUT.get(n))) for name, df in changed.items())
     return locations
@@ -89,7 +89,7 @@ def publish(spark: SparkSession, database: str, locations: dict[str, str]) -> No
     current = f"(SELECT max_by(versions, number) FROM parquet.`{base}/{POINTER}`)"
     for name, path in locations.items():
         columns = ", ".join(f"`{c}`" for c in spark.read.parquet(path).columns)
-        lookup = f"SELECT {columns} FROM parquet.`{base}/{name}` WHERE version = {current}['{name}']"
+        lookup = f"SELECT {columns} FROM parquet.`{base}/{name}` WHERE load_version = {current}['{name}']"
         if spark.catalog.tableExists(f"{database}.{name}") and spark.catalog.getTable(f"{database}.{name}").tableType != "VIEW":
             spark.sql(f"DROP TABLE {database}.{name}")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {lookup}")

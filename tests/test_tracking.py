@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from immunolytics import jobs
 from immunolytics.plans import code_recovery, releases, tracking
@@ -69,6 +70,13 @@ def test_history_starts_a_version_at_each_change(spark):
     ]
 
 
+def test_written_history_has_one_current_version_per_key(spark):
+    history = jobs.coverage_history(spark, sf_dir("sf0.001"))
+    versions = history.groupBy(*releases.COVERAGE_KEY).agg(F.max("version").alias("last"), F.count("*").alias("n"), F.count_if(F.isnull("valid_to")).alias("current"))
+    assert dict(history.dtypes)["version"] == "int"
+    assert versions.where("last != n OR current != 1").count() == 0 < versions.where("n > 1").count()
+
+
 def test_codes_come_only_from_names_with_one_code(spark):
     schema = "country_code string, country_name string, _src_file string, _src_row long"
     pairs = [("AAA", "Aland"), ("BBB", "Twin"), ("CCC", "Twin"), (None, "Aland"), ("", "Twin"), ("", None), (None, "aland"), ("DDD", "Aland ")]
