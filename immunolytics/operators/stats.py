@@ -1,14 +1,15 @@
 """Statistical operators: exact quartiles and box statistics, Pearson correlation,
 correlation matrices, kernel densities, seeded exact-size samples and ranked top-k.
 
-All of them aggregate with map-side combining. Quartiles are computed over
-(value, multiplicity) pairs, so a group's memory is bounded by its distinct
-values rather than its rows.
+All of them aggregate with map-side combining. Quantiles are exact and found by
+rank, so no task ever holds a group's values.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,41 +20,64 @@ def pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
-def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Distinct non-NULL values per group with their multiplicity (``_w``)."""
-    return df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
+#: Share of a group's rows on each side of a quantile among which its exact value is looked up.
+MARGIN = 0.001
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, shares: list[float]) -> DataFrame:
+    """Exact quantiles per group by linear interpolation, as an array in the order of ``shares``, with the row count ``n``.
+
+    A sketch gives bounds just below and above each quantile. Counting the rows
+    between the bounds tells where each wanted rank lies, so only the few values
+    there are sorted. No task holds a group's values, however many differ, and bounds
+    that are off cost time but never change the result. Groups with a NULL
+    key or without values have no row.
+    """
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
+    near = [min(max(s + m, 0.0), 1.0) for s in shares for m in (-MARGIN, MARGIN)]
+    bounds = rows.groupBy(*by).agg(F.percentile_approx("_v", near, 10_000).alias("_bounds"))
+    cell = reduce(add, [(F.col("_v") > F.col("_bounds")[i]).cast("int") for i in range(len(near))])
+    placed = rows.join(bounds, by).select(*by, "_v", cell.alias("_cell"))
+
+    group, start, end = Window.partitionBy(*by), F.col("_start"), F.col("_end")
+    sizes = placed.groupBy(*by, "_cell").agg(F.count(F.lit(1)).alias("_size"))
+    so_far = F.sum("_size").over(group.orderBy("_cell"))
+    cells = sizes.select(*by, "_cell", (so_far - F.col("_size")).alias("_start"), so_far.alias("_end"), F.sum("_size").over(group).alias("n"))
+    places = [(F.col("n") - 1) * F.lit(float(s)) for s in shares]
+    ranks = [(F.floor(p), F.ceil(p)) for p in places]
+    wanted = cells.where(reduce(or_, [(r >= start) & (r < end) for pair in ranks for r in pair])).drop("_end")
+
+    values = placed.join(wanted, [*by, "_cell"]).groupBy(*by, "n", "_cell", "_start", "_v").agg(F.count(F.lit(1)).alias("_w"))
+    last = start + F.sum("_w").over(Window.partitionBy(*by, "_cell").orderBy("_v"))
+    ranked = values.select(*by, "n", "_v", (last - F.col("_w")).alias("_start"), last.alias("_end"))
+    found = [F.max(F.when((r >= start) & (r < end), F.col("_v"))).alias(f"_{i}_{j}") for i, pair in enumerate(ranks) for j, r in enumerate(pair)]
+    quantiles = []
+    for i, (place, (lower, upper)) in enumerate(zip(places, ranks)):
+        low, high = F.col(f"_{i}_0"), F.col(f"_{i}_1")
+        quantiles.append(F.when(low == high, low).otherwise((upper - place) * low + (place - lower) * high))
+    return ranked.groupBy(*by, "n").agg(*found).select(*by, "n", F.array(*quantiles).alias("quantiles"))
 
 
 def exact_median(df: DataFrame, by: list[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact median per group (mean of the two middle values when even), from value multiplicities."""
-    counts = value_counts(df, by, value)
-    return counts.groupBy(*by).agg(F.percentile(F.col(value), 0.5, F.col("_w")).alias(alias))
+    """Exact median per group (mean of the two middle values when even)."""
+    return exact_quantiles(df, by, value, [0.5]).select(*by, F.col("quantiles")[0].alias(alias))
 
 
 def box_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation), whiskers at the furthest values
     within 1.5 IQR of the quartiles, and the outliers beyond them in ascending order, repeats kept.
     """
-    counts = value_counts(df, by, value)
-    quart = counts.groupBy(*by).agg(
-        F.sum("_w").alias("n"),
-        F.percentile(F.col(value), [0.25, 0.5, 0.75], F.col("_w")).alias("_q"),
-    )
-    quart = quart.select(
-        *by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
-    lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    v = F.col(value).cast("double")
-    joined = counts.join(quart, on=by, how="inner")
-    outlier = F.when((v < lo) | (v > hi), F.struct(v.alias("v"), F.col("_w").alias("w")))
-    stats = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
-        F.min(F.when(v >= lo, v)).alias("whisker_low"),
-        F.max(F.when(v <= hi, v)).alias("whisker_high"),
-        F.array_sort(F.collect_list(outlier)).alias("_out"),
+    names = ["q1", "median", "q3"]
+    quartiles = exact_quantiles(df, by, value, [0.25, 0.5, 0.75]).select(*by, "n", *[F.col("quantiles")[i].alias(c) for i, c in enumerate(names)])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v = F.col("_v")
+    inside = v.between(F.col("q1") - reach, F.col("q3") + reach)
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL").join(quartiles, by)
+    return rows.groupBy(*by, "n", *names).agg(
+        F.min(F.when(inside, v)).alias("whisker_low"),
+        F.max(F.when(inside, v)).alias("whisker_high"),
+        F.sort_array(F.collect_list(F.when(~inside, v))).alias("outliers"),
     )
-    outliers = F.flatten(F.transform(F.col("_out"), lambda p: F.array_repeat(p["v"], p["w"].cast("int"))))
-    return stats.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", outliers.alias("outliers"))
 
 
 def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

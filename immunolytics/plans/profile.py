@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from immunolytics.operators.stats import exact_quantiles
 from immunolytics.schemas import FILE_ORDER, RAW_SCHEMAS, data_columns
 from immunolytics.sources.raw import RawExtracts
 
@@ -138,11 +139,15 @@ def describe_columns(raw: RawExtracts) -> DataFrame:
             "column_name", F.col("count").cast("long").alias("count")
         )
         if num:
-            nstats = _long(df, num, "double").groupBy("column_name").agg(
-                F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"), F.max("v").alias("max"),
-            ).select("column_name", "mean", "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                     F.col("_q")[2].alias("q75"), "max")
+            long = _long(df, num, "double")
+            moments = long.groupBy("column_name").agg(
+                F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max")
+            )
+            quartiles = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
+            q = F.col("quantiles")
+            nstats = moments.join(quartiles, "column_name").select(
+                "column_name", "mean", "std", "min", q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), "max"
+            )
             base = base.join(nstats, "column_name", "left")
         else:
             for c in ("mean", "std", "min", "q25", "q50", "q75", "max"):
