@@ -96,6 +96,13 @@ def test_a_wrong_encoding_of_any_text_is_an_error(spark, monkeypatch):
         encode_and_decode(frame, "")
 
 
+def test_words_merged_together_equal_words_merged_singly():
+    encoder = PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    words = {w for text in noise(3000) for w in encoder.words.findall(encoder.model.normalize(text))} | {"a" * n for n in range(1, 30)}
+    encoder.learn(words)
+    assert encoder.table == {w: encoder.ids(w) for w in words}
+
+
 def test_piece_counts_equal_greedy_matching(docs, none):
     vocabulary = {"▁a", "▁ab", "▁abcd", "b", "c", "cde", "d", "▁", "a"}
 
