@@ -9,6 +9,7 @@ import pytest
 from immunolytics import jobs
 from immunolytics.plans import analyses
 from immunolytics.plans.curated import curated
+from immunolytics.plans.named_analyses import reader_session
 from immunolytics.plans.named_analyses import ANALYSES
 from immunolytics.sources.warehouse import publish, write_version
 from tests.conftest import _key, _norm, sf_dir
@@ -44,3 +45,13 @@ def test_named_analyses_equal_the_plans(spark, folder):
         if sizes[name][0] < 20_000:
             rows = lambda df: sorted((tuple(map(_norm, r)) for r in df.collect()), key=_key)
             assert rows(found) == rows(expected), name
+
+
+def test_readers_do_not_judge_a_table_by_its_compressed_files(spark, tmp_path):
+    for name in ("a", "b"):
+        spark.range(200_000).selectExpr("id % 1000 AS k", "repeat('x', 200) AS v").sort("k").write.parquet(str(tmp_path / name))
+    reader = reader_session(spark)
+    a, b = (reader.read.parquet(str(tmp_path / name)) for name in ("a", "b"))
+    joined = a.join(b, ["k", "v"], "left_semi")
+    assert joined.count() == 200_000
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
