@@ -103,26 +103,32 @@ def incidence_despite_coverage(
 def cases_around_introduction(star: Star, window: int = 5, first_only: bool = False) -> DataFrame:
     """Cases of every disease within +/- ``window`` years of each 'Yes' introduction year.
 
-    The band condition is rewritten as an equi-join: each introduction row is
-    expanded into its 2 * window + 1 candidate case years, and joined to the
-    cases on (country, year). This keeps the shuffle key fine-grained (a hot
+    The band condition is rewritten as an equi-join: the introduction years of a
+    country and vaccine are expanded into all years that lie near one of them, and
+    joined to the cases on (country, year). This keeps the shuffle key fine-grained (a hot
     country does not land in one task) and the result exactly the band join.
+    The result has many rows per input row. So the introductions that share a
+    country, vaccine and case year, and the cases of a country and year, are
+    joined and sorted as one row with two lists, and only then written out in full.
     With ``first_only`` each country and vaccine counts only its earliest 'Yes' year.
     """
+    around = f"array_distinct(flatten(transform(years, y -> sequence(y - {window}, y + {window}))))"
     intro = (
         _introductions(star, first_only)
         .filter(F.col("country_code").isNotNull() & F.col("year").isNotNull())
-        .select(
-            "country_code",
-            "vaccine_description",
-            F.col("year").alias("intro_year"),
-            F.explode(F.sequence(F.col("year") - window, F.col("year") + window)).alias("case_year"),
-        )
+        .groupBy("country_code", "vaccine_description")
+        .agg(F.collect_list("year").alias("years"))
+        .withColumn("case_year", F.explode(F.expr(around)))
+        .withColumn("intro_years", F.expr(f"filter(years, y -> abs(y - case_year) <= {window})"))
+        .drop("years")
     )
-    cases = star.fact_reported_cases.select(
-        "country_code", F.col("year").alias("case_year"), "disease_code", "cases"
+    cases = (
+        star.fact_reported_cases.filter(F.col("country_code").isNotNull() & F.col("year").isNotNull())
+        .groupBy("country_code", F.col("year").alias("case_year"))
+        .agg(F.collect_list(F.struct("disease_code", "cases")).alias("reports"))
     )
-    out = intro.join(cases, ["country_code", "case_year"]).select(
+    ordered = intro.join(cases, ["country_code", "case_year"]).orderBy("country_code", "vaccine_description", "case_year")
+    return ordered.withColumn("intro_year", F.explode("intro_years")).select("*", F.inline("reports")).select(
         "country_code",
         "vaccine_description",
         "intro_year",
@@ -131,7 +137,6 @@ def cases_around_introduction(star: Star, window: int = 5, first_only: bool = Fa
         "cases",
         (F.col("case_year") - F.col("intro_year")).alias("years_since_introduction"),
     )
-    return out.orderBy("country_code", "vaccine_description", "case_year")
 
 
 def cases_first_vs_last(star: Star) -> DataFrame:

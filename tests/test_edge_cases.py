@@ -74,6 +74,24 @@ def test_cases_around_introduction_window(spark):
     assert [r.years_since_introduction for r in rows] == [-5, 5]
 
 
+def test_cases_around_introduction_are_sorted_before_they_multiply(spark):
+    star = make_star(
+        spark,
+        fact_vaccine_introduction=[(i, c, y, v, "Yes") for i, (c, y, v) in enumerate([
+            ("BBB", 2010, "HPV vaccine"), ("AAA", 2012, None), ("AAA", 2010, "HPV vaccine"), ("AAA", 2010, "HPV vaccine"), ("AAA", 2030, "HPV vaccine"), ("AAA", None, "HPV vaccine")])],
+        fact_reported_cases=[(1, "AAA", 2011, "MEASLES", 10), (2, "AAA", 2011, "MEASLES", 10), (3, "AAA", 2006, None, None), (4, "BBB", 2010, "POLIO", 1), (5, "AAA", None, "POLIO", 1)],
+    )
+    out = analyses.cases_around_introduction(star)
+    assert [tuple(r) for r in out.collect()] == [
+        *[("AAA", None, 2012, 2011, "MEASLES", 10, -1)] * 2,
+        *[("AAA", "HPV vaccine", 2010, 2006, None, None, -4)] * 2,
+        *[("AAA", "HPV vaccine", 2010, 2011, "MEASLES", 10, 1)] * 4,
+        ("BBB", "HPV vaccine", 2010, 2010, "POLIO", 1, 0),
+    ]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Sort [")
+
+
 def test_cases_first_vs_last(spark):
     star = make_star(spark, fact_reported_cases=[
         (1, "AAA", 2000, "MEASLES", 100), (2, "AAA", 2010, "MEASLES", 10), (3, "BBB", 2005, "MEASLES", 7)])
