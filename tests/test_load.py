@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Row
 
 from immunolytics import jobs
-from immunolytics.plans import constraints_sql, load_sql
+from immunolytics.plans import constraints_sql, load, load_sql
 from immunolytics.plans.load import build_star_schema, read_star
 from immunolytics.schemas import RAW_SCHEMAS, RAW_TABLES
 from immunolytics.sources.raw import RawExtracts, read_raw
@@ -135,3 +135,24 @@ def test_dense_ids_ignore_partitioning(spark):
     assert a == b and sorted(a.values()) == list(range(1, 501))
     order = sorted(a)
     assert [a[k] for k in order] == list(range(1, 501))
+
+
+def test_csv_rows_that_change_are_counted(spark, tmp_path, monkeypatch):
+    from immunolytics.sources import csv_io
+    from tests.test_edge_cases import make_star
+
+    rows = [(f"C{i}", "Made-up land", None) for i in range(50)] * 2  # invented for the test
+    star, read = make_star(spark, dim_country=rows), csv_io.read_csv
+    counts = lambda: {r.table_name: tuple(r)[1:] for r in load.export_cleaned_csv(spark, star, {}, f"file://{tmp_path}").collect()}
+    assert counts()["dim_country"] == (100, 100, 0)
+
+    def changed(spark, path, schema):
+        """A name moves to the next column, and a row comes back once too often."""
+        df = read(spark, path, schema)
+        if not path.endswith("dim_country"):
+            return df
+        moved = "IF(country_code = 'C1', NULL, country_name) country_name", "IF(country_code = 'C1', country_name, NULL) who_region"
+        return df.selectExpr("country_code", *moved).unionByName(df.where("country_code = 'C2'").limit(1))
+
+    monkeypatch.setattr(csv_io, "read_csv", changed)
+    assert counts()["dim_country"] == (100, 101, 3)
