@@ -33,7 +33,8 @@ TABLE_BITS, SPREAD = 1 << 26, 1_000_003
 LONGEST, ID_BITS = 4, 21
 WORD, REST = (1 << ID_BITS) - 1, (1 << (LONGEST - 1) * ID_BITS) - 1
 SECOND, THIRD = 2 * ID_BITS, ID_BITS
-MOST_ENTRIES, BURST, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 1_000_000, 20_000, 1_000_000, 1 << 22
+MOST_ENTRIES, BURST, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 500_000, 20_000, 300_000, 1 << 20
+ROWS_AT_ONCE = 50_000
 
 
 class WordIds(dict):
@@ -186,8 +187,10 @@ class PhraseCounter:
     def runs(self) -> Iterator[pa.RecordBatch]:
         words = pa.array(self.ids.words)
         for phrases, counts in self.trie.spill(1 if self.table is None else 3):
-            joined = pc.binary_join_element_wise(*(words.take(pa.array(w)) for w in phrases), " ")
-            yield pa.RecordBatch.from_arrays([pa.array([self.lang]).take(pa.array(np.zeros(len(counts), np.int64))), joined, pa.array(counts)], ["lang", "phrase", "f"])
+            for at in range(0, len(counts), ROWS_AT_ONCE):
+                part = slice(at, at + ROWS_AT_ONCE)
+                joined = pc.binary_join_element_wise(*(words.take(pa.array(w[part])) for w in phrases), " ")
+                yield pa.RecordBatch.from_arrays([pa.repeat(self.lang, len(joined)), joined, pa.array(counts[part])], ["lang", "phrase", "f"])
         self.start()
 
 

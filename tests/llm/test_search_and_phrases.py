@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from immunolytics.llm.collocations import PhraseTrie, collocations
+from immunolytics.llm.collocations import PhraseCounter, PhraseTrie, collocations
 from immunolytics.llm.spelling import count_words, group_variants, near_words
 from immunolytics.llm.vector_search import nearest_neighbours
 
@@ -115,3 +115,11 @@ def test_trie_counts_beginnings_too(burst):
     expected = Counter(phrase[:k] for phrase in phrases for k in range(2, len(phrase) + 1))
     runs = [(p, n) for phrases, counts in trie.spill(2) for p, n in zip(zip(*phrases.tolist(), strict=True), counts.tolist(), strict=True)]
     assert dict(runs) == expected and len(runs) == len(expected) and not trie.root
+
+
+def test_phrase_counts_leave_a_task_in_small_batches():
+    counter = PhraseCounter("en", None)
+    text = " ".join(f"w{i}" for i in range(120_000))  # invented for the test
+    batches = [*counter.add(text), *counter.count(last=True)]
+    assert max(len(b) for b in batches) <= 50_000
+    assert sum(len(b) for b in batches) == 120_000 + 119_999
