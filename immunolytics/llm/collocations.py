@@ -33,7 +33,7 @@ TABLE_BITS, SPREAD = 1 << 26, 1_000_003
 LONGEST, ID_BITS = 4, 21
 WORD, REST = (1 << ID_BITS) - 1, (1 << (LONGEST - 1) * ID_BITS) - 1
 SECOND, THIRD = 2 * ID_BITS, ID_BITS
-MOST_ENTRIES, BURST, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 500_000, 20_000, 300_000, 1 << 20
+MOST_ENTRIES, BURST, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 300_000, 20_000, 300_000, 1 << 20
 ROWS_AT_ONCE = 50_000
 
 
@@ -53,6 +53,8 @@ class WordIds(dict):
 class Container(dict):
     """A leaf of the trie: what follows, three word numbers in one, and how often."""
 
+    __slots__ = ()
+
 
 class PhraseTrie:
     """Counts phrases of up to four word numbers, each given as its first word and the others packed into one number."""
@@ -148,6 +150,11 @@ class PhraseCounter:
     def start(self) -> None:
         self.ids, self.trie, self.checksums = WordIds(), PhraseTrie(), np.zeros(1, np.int64)
 
+    @property
+    def held(self) -> int:
+        """How much is in memory: phrases, words and the waiting text, by about its words."""
+        return self.trie.size + len(self.ids) + self.waiting // 8
+
     def add(self, text: str) -> Iterator[pa.RecordBatch]:
         """Take in a text; texts are counted together once there are enough."""
         self.texts.append(text)
@@ -194,6 +201,15 @@ class PhraseCounter:
         self.start()
 
 
+def count_batch(counters: dict[str, PhraseCounter], batch: pa.RecordBatch, table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Count the texts of a batch. The largest counters leave as soon as those of all languages together hold too much."""
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+        counter = counters.get(lang) or counters.setdefault(lang, PhraseCounter(lang, table))
+        yield from counter.add(text.as_py() or "")
+        while not counter.waiting and sum(c.held for c in counters.values()) > MOST_ENTRIES:
+            yield from counters.pop(max(counters, key=lambda x: counters[x].held)).count(last=True)
+
+
 def count_phrases(docs: DataFrame, table=None) -> DataFrame:
     """``lang``, ``phrase`` and its count ``f`` over all texts: words and pairs, or with a broadcast ``table`` phrases of three and four words."""
 
@@ -201,15 +217,9 @@ def count_phrases(docs: DataFrame, table=None) -> DataFrame:
         counters: dict[str, PhraseCounter] = {}
         bits = np.frombuffer(table.value, np.uint8) if table else None
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                if lang not in counters:
-                    counters[lang] = PhraseCounter(lang, bits)
-                yield from counters[lang].add(text.as_py() or "")
-            while sum(c.trie.size + len(c.ids) for c in counters.values()) > MOST_ENTRIES:
-                largest = max(counters, key=lambda x: counters[x].trie.size + len(counters[x].ids))
-                yield from counters.pop(largest).count(last=True)
-        for counter in counters.values():
-            yield from counter.count(last=True)
+            yield from count_batch(counters, batch, bits)
+        while counters:
+            yield from counters.popitem()[1].count(last=True)
 
     return docs.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from immunolytics.llm.collocations import PhraseCounter, PhraseTrie, collocations
+from immunolytics.llm import collocations as collocation_module
+from immunolytics.llm.collocations import PhraseCounter, PhraseTrie, collocations, count_batch
 from immunolytics.llm.spelling import count_words, group_variants, near_words
 from immunolytics.llm.vector_search import nearest_neighbours
 
@@ -123,3 +125,16 @@ def test_phrase_counts_leave_a_task_in_small_batches():
     batches = [*counter.add(text), *counter.count(last=True)]
     assert max(len(b) for b in batches) <= 50_000
     assert sum(len(b) for b in batches) == 120_000 + 119_999
+
+
+def test_languages_share_one_limit_within_a_batch(monkeypatch):
+    monkeypatch.setattr(collocation_module, "MOST_ENTRIES", 2000)
+    monkeypatch.setattr(collocation_module, "CHARACTERS_AT_ONCE", 1000)
+    langs = [f"l{i % 6}" for i in range(300)]
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(300)]  # invented for the test
+    counters, most, total = {}, 0, 0
+    for out in count_batch(counters, pa.RecordBatch.from_pydict({"lang": langs, "text": texts}), None):
+        most = max(most, sum(c.held for c in counters.values()))
+        total += sum(out.column("f").to_pylist())
+    assert 0 < most <= 2000 + 1000
+    assert total + sum(sum(b.column("f").to_pylist()) for c in counters.values() for b in c.count(last=True)) == 300 * (50 + 49)
