@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from immunolytics import jobs
 from immunolytics.plans import star_sql
+from immunolytics.plans.curated import CLEANERS, SOURCE
+from immunolytics.schemas import RAW_SCHEMAS
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
 CASES = {
@@ -47,3 +51,17 @@ def test_stored_star_equals_a_fresh_build(spark, folder):
     for name in full:
         b, c = full[name], cur[name]
         assert b.exceptAll(c).count() == 0 and c.exceptAll(b).count() == 0, name
+
+
+@pytest.mark.parametrize("name", sorted(CLEANERS))
+def test_generated_code_is_short_enough_to_be_compiled(spark, capsys, name):
+    schema = RAW_SCHEMAS[SOURCE[name]]
+    row = tuple({"string": "x", "double": 1.0}.get(f.dataType.typeName(), 1) for f in schema.fields)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        CLEANERS[name](spark.createDataFrame([row], schema)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
