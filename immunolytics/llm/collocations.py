@@ -2,10 +2,13 @@
 
 Phrases are counted in a HAT-trie: a shallow trie of words, whose leaves are hash
 tables of what follows. A table that grows too large bursts into a trie node with
-a table per next word. When a task's trie is full, its subtrees leave in order as
-runs of phrases with their counts, shorter phrases being the sums of their
-subtrees, and Spark merges the runs of all tasks. It deals them out by the whole
-phrase, so that a frequent first word doesn't burden one task.
+a table per next word. Most words are rare, and a table for each would take more
+time and memory than its few phrases, so rare first words share one container.
+
+When a task's trie is full, its subtrees leave in order as runs of phrases with
+their counts, shorter phrases being the sums of their subtrees, and Spark merges
+the runs of all tasks. It deals them out by the whole phrase, so that a frequent
+first word doesn't burden one task.
 
 A phrase is no more frequent than any part of it. So single words and pairs are
 counted first, and longer phrases only where all their pairs may be frequent. The
@@ -27,26 +30,25 @@ from pyspark.sql import functions as F
 
 from immunolytics.llm.storage import saved
 
-TOKENS = re.compile(r"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
-ENDS = frozenset(".,;:!?\n\v\f\r")
+MARKS = re.compile(rb"[.,;:!?\n-\r]+")
 TABLE_BITS, SPREAD = 1 << 26, 1_000_003
 LONGEST, ID_BITS = 4, 21
 WORD, REST = (1 << ID_BITS) - 1, (1 << (LONGEST - 1) * ID_BITS) - 1
 SECOND, THIRD = 2 * ID_BITS, ID_BITS
-MOST_ENTRIES, BURST, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 300_000, 20_000, 300_000, 1 << 20
+MOST_ENTRIES, BURST, RARE, TOKENS_AT_ONCE, CHARACTERS_AT_ONCE = 300_000, 20_000, 8, 300_000, 1 << 20
 ROWS_AT_ONCE = 50_000
 
 
 class WordIds(dict):
-    """A number for each word from 1 on, in order of appearance. Marks that end a piece are 0."""
+    """A number for each word (in UTF-8) from 1 on, in order of appearance. The full stop that ends a piece is 0."""
 
     def __init__(self):
-        self.words = [""]
+        super().__init__({b".": 0})
+        self.words = [b""]
 
-    def __missing__(self, word: str) -> int:
-        self[word] = n = 0 if word[0] in ENDS else len(self.words)
-        if n:
-            self.words.append(word)
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self.words)
+        self.words.append(word)
         return n
 
 
@@ -56,22 +58,34 @@ class Container(dict):
     __slots__ = ()
 
 
+def word_order(firsts: np.ndarray, rests: np.ndarray) -> np.ndarray:
+    """The order of phrases by their words. Words and pairs fit into one number, which sorts faster."""
+    if (rests & (1 << SECOND) - 1).any():
+        return np.lexsort((rests, firsts))
+    return np.argsort(firsts << ID_BITS | rests >> SECOND)
+
+
 class PhraseTrie:
     """Counts phrases of up to four word numbers, each given as its first word and the others packed into one number."""
 
     def __init__(self, burst: int = BURST):
-        self.root, self.size, self.burst = {}, 0, burst
+        self.root, self.shared, self.size, self.burst = {}, [], 0, burst
 
     def add(self, firsts: np.ndarray, rests: np.ndarray) -> None:
         """Count phrases; equal ones go in together, and those with the same first word one after the other."""
-        order = np.lexsort((rests, firsts))
+        order = word_order(firsts, rests)
         firsts, rests = firsts[order], rests[order]
         other = np.r_[True, firsts[1:] != firsts[:-1]][: len(firsts)]
         starts = np.flatnonzero(other | np.r_[True, rests[1:] != rests[:-1]][: len(rests)])
-        times = np.diff(np.r_[starts, len(firsts)]).tolist()
-        bounds = np.r_[np.flatnonzero(other[starts]), len(starts)].tolist()
-        firsts, rests = firsts[starts], rests[starts].tolist()
-        for word, a, b in zip(firsts[bounds[:-1]].tolist(), bounds, bounds[1:]):
+        times = np.diff(np.r_[starts, len(firsts)])
+        firsts, rests, other = firsts[starts], rests[starts], other[starts]
+        sizes = np.diff(np.r_[np.flatnonzero(other), len(starts)])
+        rare = np.repeat(sizes < RARE, sizes)
+        self.shared.append((firsts[rare], rests[rare], times[rare]))
+        self.size += int(rare.sum())
+        firsts, rests, times = firsts[~rare][other[~rare]], rests[~rare].tolist(), times[~rare].tolist()
+        bounds = np.r_[0, np.cumsum(sizes[sizes >= RARE])].tolist()
+        for word, a, b in zip(firsts.tolist(), bounds, bounds[1:]):
             child = self.root.get(word)
             if child is None:
                 child = self.root[word] = Container(zip(rests[a:b], times[a:b]))
@@ -122,15 +136,14 @@ class PhraseTrie:
             sizes.append(len(child))
             rests += child
             counts += child.values()
-        self.root, self.size = {}, 0
         depth, path = (np.repeat(np.array(x, np.int64), sizes) for x in (depths, paths))
-        rest, counts = np.array(rests, np.int64), np.array(counts, np.int64)
-        words = [
-            np.where(k <= depth, path >> np.maximum(depth - k, 0) * ID_BITS, rest >> np.clip(LONGEST - 1 - k + depth, 0, 2) * ID_BITS) & WORD
-            for k in range(LONGEST)
-        ]
-        order = np.lexsort(words[::-1])
-        words, counts = [w[order] for w in words], counts[order]
+        rest = path << (LONGEST - 1 - depth) * ID_BITS & REST | np.array(rests, np.int64) >> depth * ID_BITS
+        parts = [(path >> depth * ID_BITS, rest, np.array(counts, np.int64)), *self.shared]
+        self.root, self.shared, self.size = {}, [], 0
+        firsts, rest, counts = (np.concatenate(x) for x in zip(*parts))
+        order = word_order(firsts, rest)
+        firsts, rest, counts = firsts[order], rest[order], counts[order]
+        words = [firsts, *(rest >> k * ID_BITS & WORD for k in range(LONGEST - 2, -1, -1))]
         new = np.arange(len(counts)) == 0
         for k, word in enumerate(words):
             new[1:] |= word[1:] != word[:-1]
@@ -164,7 +177,8 @@ class PhraseCounter:
 
     def count(self, last: bool = False) -> Iterator[pa.RecordBatch]:
         """Count the waiting texts. The trie leaves when it is full or this is the ``last`` call."""
-        tokens = [token for text in self.texts for token in (*TOKENS.findall(text.encode().lower().decode()), ".")]
+        # Bytes are lower-cased in A-Z only, and split at ASCII white space only.
+        tokens = MARKS.sub(b" . ", b"\n".join(text.encode() for text in (*self.texts, "")).lower()).split()
         self.texts, self.waiting = [], 0
         for at in range(0, len(tokens), TOKENS_AT_ONCE):
             part = tokens[at : at + TOKENS_AT_ONCE + LONGEST - 1]
@@ -183,7 +197,7 @@ class PhraseCounter:
     def longer(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each word on three or four words, as far as all pairs of neighbours may be frequent."""
         new = self.ids.words[len(self.checksums) :]
-        self.checksums = np.r_[self.checksums, np.array([zlib.crc32(w.encode()) for w in new], np.int64)]
+        self.checksums = np.r_[self.checksums, np.array([zlib.crc32(w) for w in new], np.int64)]
         sums = self.checksums[ids]
         bit = (zlib.crc32(self.lang.encode()) + SPREAD * sums[:-1] + sums[1:]) % TABLE_BITS
         linked = (ids[:-1] > 0) & (ids[1:] > 0) & (self.table[bit >> 3] >> (bit & 7) & 1 > 0)
@@ -192,7 +206,7 @@ class PhraseCounter:
         return ids[at], ids[at + 1] << SECOND | ids[at + 2] << THIRD | np.where(linked[at + 2], ids[at + 3], 0)
 
     def runs(self) -> Iterator[pa.RecordBatch]:
-        words = pa.array(self.ids.words)
+        words = pa.array(self.ids.words, pa.string())
         for phrases, counts in self.trie.spill(1 if self.table is None else 3):
             for at in range(0, len(counts), ROWS_AT_ONCE):
                 part = slice(at, at + ROWS_AT_ONCE)

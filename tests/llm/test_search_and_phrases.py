@@ -119,6 +119,24 @@ def test_trie_counts_beginnings_too(burst):
     assert dict(runs) == expected and len(runs) == len(expected) and not trie.root
 
 
+def test_rare_first_words_share_a_container():
+    trie = PhraseTrie()
+    firsts, seconds = np.r_[np.full(100, 1), np.arange(2, 5002)], np.r_[np.arange(100) + 2, np.full(5000, 1)]
+    for _ in range(2):
+        trie.add(firsts, seconds << 42)
+    assert list(trie.root) == [1]
+    (_, words), (pairs, counts), *_ = trie.spill(1)
+    assert len(words) == 5001 and len(counts) == 5100 and set(counts.tolist()) == {2}
+    assert set(zip(*pairs.tolist(), strict=True)) == set(zip(firsts.tolist(), seconds.tolist(), strict=True))
+
+
+def test_words_end_at_spaces_tabs_and_marks_only():
+    counter = PhraseCounter("en", None)
+    text = "Ab\u00a0c\x1cd  \tÉ e. f?!\x0bg"  # odd white space, made up for the test
+    found = {p for b in (*counter.add(text), *counter.count(last=True)) for p in b.column("phrase").to_pylist()}
+    assert found == {"ab\u00a0c\x1cd", "É", "e", "f", "g", "ab\u00a0c\x1cd É", "É e"}
+
+
 def test_phrase_counts_leave_a_task_in_small_batches():
     counter = PhraseCounter("en", None)
     text = " ".join(f"w{i}" for i in range(120_000))  # invented for the test
